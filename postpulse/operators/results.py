@@ -90,7 +90,7 @@ def split_by_polarity(docs: DataFrame) -> DataFrame:
     are in neither set.
     """
     parsed = parse_documents(docs)
-    number = F.try_cast(F.col("sentiment_text"), "double")
+    number = F.col("sentiment_text").try_cast("double")
     usable = F.col("is_object") & F.col("tweet").isNotNull() & number.isNotNull()
     return parsed.filter(usable).select(
         "doc_id", F.col("tweet").alias("text"),

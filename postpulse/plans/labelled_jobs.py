@@ -73,3 +73,36 @@ def approx_top_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated 1,000 most frequent training terms from one sketch pass."""
     train = labelled_corpus(spark, data_dir).filter(F.col("part") == "train")
     return fx.approx_top_terms(train)
+
+
+# DuckDB SQL stating what the jobs above return, over the tables as views by name;
+# the tests compare each job with it.
+
+LABEL_BALANCE_SQL = r"""
+SELECT target, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct,
+       count(DISTINCT post_id) AS n_posts
+FROM training_posts GROUP BY target
+"""
+
+SPLIT_DATASET_SQL = r"""
+SELECT post_id, target,
+       CASE WHEN b < 9800 THEN 'train' WHEN b < 9900 THEN 'validation' ELSE 'test' END AS part
+FROM (SELECT post_id, target,
+             ('0x' || substr(md5('2000:' || CAST(post_id AS VARCHAR)), 1, 8))::BIGINT % 10000 AS b
+      FROM training_posts)
+"""
+
+PREPARE_LABELLED_SQL = r"""
+SELECT post_id, target, text FROM training_posts
+WHERE target IN ('0', '4') AND text IS NOT NULL
+"""
+
+INDEX_LABELS_SQL = r"""
+WITH train AS (
+  SELECT target FROM training_posts
+  WHERE target IN ('0', '4') AND text IS NOT NULL
+    AND ('0x' || substr(md5('2000:' || CAST(post_id AS VARCHAR)), 1, 8))::BIGINT % 10000 < 9800)
+SELECT target, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, target) - 1 AS DOUBLE) AS label_index
+FROM train GROUP BY target
+"""

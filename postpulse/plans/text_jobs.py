@@ -42,3 +42,16 @@ def clean_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, rows with text and rows left after cleaning, in one pass."""
     return cleaning_funnel(_crawl_text(spark, data_dir))
+
+
+# DuckDB SQL stating what the jobs above return, over the tables as views by name;
+# the tests compare each job with it.
+
+STRIP_MENTIONS_URLS_SQL = r"""
+SELECT id, regexp_replace(text, '@[A-Za-z0-9_]+|https?://[^ ]+|www.[^ ]+', '', 'g') AS text
+FROM crawl_posts
+"""
+
+REPAIR_ENCODING_SQL = r"""
+SELECT id, replace(text, chr(65533), '?') AS text FROM crawl_posts
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def normalize_phrases(lines: DataFrame, phrase_col: str = "phrase",
@@ -22,8 +23,9 @@ def normalize_phrases(lines: DataFrame, phrase_col: str = "phrase",
 
 def read_phrase_file(spark: SparkSession, path: str) -> DataFrame:
     """A plain text file, one phrase per line, numbered from 1."""
+    # The file is a short, operator-typed list, so numbering its lines in one
+    # task is cheap.
     lines = spark.read.text(path).withColumn("_row", F.monotonically_increasing_id())
-    from pyspark.sql.window import Window
     numbered = lines.select(F.col("value").alias("phrase"),
                             F.row_number().over(Window.orderBy("_row")).cast("int").alias("line_no"))
     return normalize_phrases(numbered)
