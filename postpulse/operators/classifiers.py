@@ -26,7 +26,14 @@ CLASSIFIER_NAMES = ("linear_svc", "logistic_regression", "boosted_trees", "rando
 
 
 def tokenizer_stage(text_col: str = "text", tokens_col: str = "words") -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {tokenize_sql(text_col)} AS {tokens_col} FROM __THIS__")
+    """The model's word split as a saved SQL stage.
+
+    Null text gets no tokens rather than a null list: a filter on the model's
+    output can be merged with the null-text filter in front of it, and the
+    optimizer may then evaluate the term counts before the null check.
+    """
+    tokens = f"coalesce({tokenize_sql(text_col)}, CAST(array() AS array<string>))"
+    return SQLTransformer(statement=f"SELECT *, {tokens} AS {tokens_col} FROM __THIS__")
 
 
 def label_indexer(labels: tuple[str, ...] = TRAINING_LABELS, target_col: str = "target",
