@@ -38,14 +38,16 @@ def read_posts_csv(spark: SparkSession, path: str, columns: list[str],
                    multi_line: bool = True) -> DataFrame:
     """Scan a CSV export with a header whose quoted fields may hold line breaks.
 
-    ``multi_line`` keeps a quoted line break inside its record instead of
-    splitting the record in two; such files are read whole per file, so a
-    large export should be written as many files.  Every column is a string.
+    Column names come from the header and every value is a string (nothing is
+    inferred); only ``columns`` are parsed.  ``multi_line`` keeps a quoted
+    line break inside its record instead of splitting the record in two; such
+    files are read whole per file, so a large export should be written as
+    many files.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-                 .option("header", "true").option("multiLine", str(multi_line).lower())
-                 .option("enforceSchema", "false").csv(path))
+    df = (spark.read.options(**CSV_OPTIONS).option("header", "true")
+               .option("inferSchema", "false").option("multiLine", str(multi_line).lower())
+               .csv(path))
+    return df.select([F.col(c).cast("string").alias(c) for c in columns])
 
 
 def write_csv(df: DataFrame, path: str, header: bool) -> None:
