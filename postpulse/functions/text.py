@@ -55,15 +55,36 @@ def _named_entities() -> dict[str, str]:
     return {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
 
-_ENTITY_NAMES = sorted(_named_entities())
+def _sql_text(value: str) -> str:
+    """``value`` as a SQL string literal (backslash escapes for the few
+    characters a literal cannot hold as they are)."""
+    out = []
+    for ch in value:
+        if ch in ("\\", "'"):
+            out.append("\\" + ch)
+        elif ord(ch) < 0x20:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def _entity_map_sql() -> str:
+    table = _named_entities()
+    names = sorted(table)
+    keys = ", ".join(f"'{n}'" for n in names)
+    values = ", ".join(_sql_text(table[n]) for n in names)
+    return f"map_from_arrays(array({keys}), array({values}))"
+
+
+# One SQL text, parsed once per query and folded into a constant map by the
+# optimizer; building it from thousands of separate literals would cost a
+# round trip to the JVM per literal.
+_ENTITY_MAP_SQL = _entity_map_sql()
 
 
 def _entity_map() -> Column:
-    table = _named_entities()
-    return F.map_from_arrays(
-        F.array(*[F.lit(n) for n in _ENTITY_NAMES]),
-        F.array(*[F.lit(table[n]) for n in _ENTITY_NAMES]),
-    )
+    return F.expr(_ENTITY_MAP_SQL)
 
 
 def _code_point_text(n: Column) -> Column:

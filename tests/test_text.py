@@ -46,6 +46,7 @@ MORE_MARKUP = [
     ("<pre>kept?</pre><DIV>block</DIV>", "kept? block"),
     ("x &copy; &middot; y", "x © · y"),
     ("&#0; &#xD800;", "� �"),
+    ("a&Tab;b&NewLine;c&bsol;d&apos;e&Afr;", "a b c\\d'e\U0001d504"),
 ]
 
 
