@@ -48,8 +48,12 @@ def phrase_specs(phrases: DataFrame, limit: int = MAX_LITERAL_PHRASES) -> list[t
 
 
 def matched_phrases_literal(text: Column, specs: list[tuple[str, list[str]]]) -> Column:
-    """Array of the phrases in ``specs`` that the raw text matches."""
-    tokens = keyword_tokens(text)
+    """Array of the phrases in ``specs`` that the raw text matches.
+
+    The token array is computed once per row and bound as a lambda variable
+    (a one-element ``transform``), so the phrase checks reuse it instead of
+    extracting tokens again for every term.
+    """
     if not specs:
         return F.array().cast("array<string>")
     table = F.array(*[
@@ -57,9 +61,13 @@ def matched_phrases_literal(text: Column, specs: list[tuple[str, list[str]]]) ->
                  F.array(*[F.array(*[F.lit(f) for f in term_forms(t)]) for t in terms]).alias("terms"))
         for phrase, terms in specs
     ])
-    hits = F.filter(table, lambda s: F.forall(s["terms"], lambda forms: F.arrays_overlap(tokens, forms)))
-    return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(
-        F.transform(hits, lambda s: s["phrase"]))
+
+    def hits(tokens: Column) -> Column:
+        found = F.filter(table, lambda s: F.forall(s["terms"], lambda forms: F.arrays_overlap(tokens, forms)))
+        return F.transform(found, lambda s: s["phrase"])
+
+    bound = F.transform(F.array(F.array_distinct(keyword_tokens(text))), hits)
+    return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(F.element_at(bound, 1))
 
 
 def with_matched_phrases(df: DataFrame, phrases: DataFrame, text_col: str = "text",

@@ -1,70 +1,45 @@
 """Drop redelivered copies from the post stream with bounded state.
 
-Each post id keeps a small state (first arrival, its fields, the number of
-deliveries so far) until an hour of arrival time after its first delivery,
-since copies are redelivered within that hour; the state then expires, so
-state size follows the arrival rate, not the stream's history.
-
-Every update of a post is emitted (update mode) and appended to a log table
-by a checkpointed ``foreachBatch``.  The current view keeps, per post, the
-entry with the most deliveries, so a batch replayed after a failure only
-repeats entries that the view already collapses.
+Copies of a post are redelivered within an hour of the first delivery.  The
+stream is grouped by post id and one-hour arrival window; each group holds
+the first delivery's fields and the delivery count, and Spark drops it once
+the watermark passes the window's end, so state follows the arrival rate, not
+the stream's history.  A post whose copies straddle two windows has two
+groups, which the current view adds up.
+
+Groups are emitted in update mode, every micro-batch, and appended to a log
+table by a checkpointed ``foreachBatch``.  The current view keeps, per post
+and window, the largest count seen, then adds up the windows and keeps the
+earliest delivery, so a batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postpulse.operators.merge import latest_per_key
 from postpulse.streaming.sources import DEFAULT_INTERVAL, for_each_batch
 
-DEDUPE_OUTPUT_SCHEMA = ("post_id long, received_at timestamp, user_name string, lang string, "
-                        "text string, n_deliveries long")
-DEDUPE_STATE_SCHEMA = "received_at timestamp, user_name string, lang string, text string, n long"
-REDELIVERY_WINDOW_MS = 60 * 60 * 1000
-
-
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    earliest = rows.loc[rows["received_at"].idxmin()]
-    first = (earliest["received_at"], earliest["user_name"], earliest["lang"], earliest["text"])
-    n = len(rows)
-    if state.exists:
-        prev = state.get
-        n += int(prev[4])
-        if pd.Timestamp(prev[0]) <= pd.Timestamp(first[0]):
-            first = tuple(prev[:4])
-    state.update((*first, n))
-    first_ms = int(pd.Timestamp(first[0]).value // 1_000_000)
-    expiry = max(first_ms + REDELIVERY_WINDOW_MS, int(state.getCurrentWatermarkMs()) + 1)
-    state.setTimeoutTimestamp(expiry)
-    yield pd.DataFrame({
-        "post_id": [key[0]], "received_at": [first[0]], "user_name": [first[1]],
-        "lang": [first[2]], "text": [first[3]], "n_deliveries": [n],
-    })
+REDELIVERY_WINDOW = "1 hour"
 
 
-def dedupe_updates(posts: DataFrame, window: str = "1 hour") -> DataFrame:
-    """A stream of (post, first delivery, deliveries so far) updates."""
+def dedupe_updates(posts: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
+    """A stream of per-post, per-window updates: first delivery and deliveries so far."""
+    first = F.min_by(F.struct("received_at", "user_name", "lang", "text"),
+                     F.struct("received_at", "user_name", "lang", "text"))
     return (posts.select("post_id", "received_at", "user_name", "lang", "text")
                  .withWatermark("received_at", window)
-                 .groupBy("post_id")
-                 .applyInPandasWithState(_first_delivery, DEDUPE_OUTPUT_SCHEMA, DEDUPE_STATE_SCHEMA,
-                                         "update", GroupStateTimeout.EventTimeTimeout))
+                 .groupBy("post_id", F.window("received_at", window).alias("session"))
+                 .agg(first.alias("first"), F.count(F.lit(1)).alias("n_deliveries"))
+                 .select("post_id", F.col("session.start").alias("session_start"),
+                         "first.received_at", "first.user_name", "first.lang", "first.text",
+                         "n_deliveries"))
 
 
 def run_dedupe(posts: DataFrame, log_path: str, checkpoint_path: str,
                available_now: bool = False, interval: str = DEFAULT_INTERVAL):
-    """Start the de-duplicating stream; updates are appended to ``log_path``."""
+    """Start the de-duplicating stream; group updates are appended to ``log_path``."""
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
 
@@ -74,5 +49,10 @@ def run_dedupe(posts: DataFrame, log_path: str, checkpoint_path: str,
 
 def current_posts(log: DataFrame) -> DataFrame:
     """One row per post: its first delivery and the number of deliveries."""
-    latest = latest_per_key(log.drop("batch_id"), "post_id", [F.col("n_deliveries")])
-    return latest.select("post_id", "received_at", "user_name", "lang", "text", "n_deliveries")
+    log = log.withColumn("session_key", F.concat_ws(":", F.col("post_id").cast("string"),
+                                                    F.col("session_start").cast("string")))
+    sessions = latest_per_key(log.drop("batch_id"), "session_key", [F.col("n_deliveries")])
+    first = F.min_by(F.struct("received_at", "user_name", "lang", "text"), F.col("received_at"))
+    return (sessions.groupBy("post_id")
+                    .agg(first.alias("f"), F.sum("n_deliveries").cast("bigint").alias("n_deliveries"))
+                    .select("post_id", "f.received_at", "f.user_name", "f.lang", "f.text", "n_deliveries"))
