@@ -104,3 +104,23 @@ def test_alternative_classifiers_predict(spark, mid_dir):
     assert all((r.prediction == 1.0) == (r.probability > 0.5) for r in lr)
     rf1 = sorted(model_jobs.fit_random_forest_job(spark, mid_dir).collect())
     assert rf1 and all(r.prediction in (0.0, 1.0) for r in rf1)
+
+
+def test_trend_breakdowns_add_up(spark, mid_dir):
+    import re
+    from collections import Counter
+
+    from postpulse.plans import trend_jobs
+    share = model_jobs.score_crawl_share_job(spark, mid_dir).first()
+    days = trend_jobs.daily_sentiment_job(spark, mid_dir)
+    totals = days.agg(F.sum("n_posts").alias("n"), F.sum("n_positive").alias("p")).first()
+    assert (totals.n, totals.p) == (share.n_total, share.n_positive)
+    got = {r.hashtag: (r.n_posts, r.n_positive) for r in trend_jobs.hashtag_sentiment_job(spark, mid_dir).collect()}
+    # Copies of an id share text and hashtags, so predictions pair by id.
+    tags_of = {r.id: r.hashtags for r in spark.read.parquet(f"{mid_dir}/crawl_posts.parquet").collect()}
+    want_n, want_p = Counter(), Counter()
+    for r in model_jobs.score_posts_job(spark, mid_dir).select("id", "prediction").collect():
+        for tag in {t.lower() for t in re.findall(r"'([^']*)'", tags_of[r.id] or "")}:
+            want_n[tag] += 1
+            want_p[tag] += r.prediction == 1.0
+    assert got == {t: (want_n[t], want_p[t]) for t in want_n}
