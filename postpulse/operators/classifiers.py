@@ -81,12 +81,30 @@ def feature_pipeline(vocabulary: list[str], text_col: str = "text",
     ]
 
 
+ROWS_PER_FIT_PARTITION = 1_000_000
+
+
+def fit_partitions(train_df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Size the training input to about a million posts per partition.
+
+    Every solver iteration is one distributed aggregation over the training
+    partitions, so many near-empty partitions only add scheduling and a
+    deeper reduction per iteration.  Large inputs keep their partitions
+    (coalesce never adds any and moves no data between executors).
+    """
+    n_rows = train_df.count() if n_rows is None else n_rows
+    wanted = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
+    if wanted < train_df.rdd.getNumPartitions():
+        return train_df.coalesce(wanted)
+    return train_df
+
+
 def train(train_df: DataFrame, vocabulary: list[str], classifier=None,
-          labels: tuple[str, ...] = TRAINING_LABELS) -> PipelineModel:
+          labels: tuple[str, ...] = TRAINING_LABELS, n_rows: int | None = None) -> PipelineModel:
     """Fit counts, IDF, label index and classifier on the training part."""
     classifier = classifier if classifier is not None else linear_svc()
     stages = [*feature_pipeline(vocabulary), label_indexer(labels), classifier]
-    return Pipeline(stages=stages).fit(train_df)
+    return Pipeline(stages=stages).fit(fit_partitions(train_df, n_rows))
 
 
 def score(df: DataFrame, model: PipelineModel, keep: list[str] | None = None) -> DataFrame:

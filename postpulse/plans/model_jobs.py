@@ -50,7 +50,8 @@ def fitted_model(spark: SparkSession, data_dir: str, name: str = "linear_svc") -
     key = _key(spark, data_dir, name)
     if key not in _FITTED:
         prepared = prepared_corpus(spark, data_dir)
-        model = clf.train(prepared.part("train"), prepared.terms, clf.make_classifier(name))
+        model = clf.train(prepared.part("train"), prepared.terms, clf.make_classifier(name),
+                          n_rows=prepared.n_train)
         _FITTED[key] = FittedModel(name, model)
     return _FITTED[key]
 
