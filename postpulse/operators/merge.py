@@ -19,6 +19,10 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+BUCKET_COLUMN = "key_bucket"
+DEFAULT_BUCKETS = 64
+
+
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -29,16 +33,30 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str,
-                 order: list[Column]) -> DataFrame:
+                 order: list[Column], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``updates`` into the Parquet table at ``path`` by ``key``.
 
     New keys are inserted and a known key keeps whichever row is latest by
-    ``order``, so running the same merge twice changes nothing.  The merged
-    rows are checkpointed to the shared checkpoint folder before the table is
-    rewritten, which cuts the lineage that still reads the old files.
+    ``order``, so running the same merge twice changes nothing.
+
+    The table is split into ``buckets`` folders by a hash of the key.  A merge
+    reads back only the buckets its updates touch (partition pruning) and
+    replaces only those (dynamic partition overwrite), so a small update to a
+    large table rewrites a small part of it.  The merged rows are
+    checkpointed to the shared checkpoint folder first, which cuts the lineage
+    that still reads the files being replaced.
     """
-    existing = read_if_exists(spark, path, updates.schema)
-    combined = updates if existing is None else existing.select(*updates.columns).unionByName(updates)
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    staged = updates.withColumn(BUCKET_COLUMN, bucket)
+    existing = read_if_exists(spark, path, staged.schema)
+    if existing is None:
+        combined = staged
+    else:
+        # At most ``buckets`` values reach the driver.
+        touched = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
+        old = existing.filter(F.col(BUCKET_COLUMN).isin(touched)).select(*staged.columns)
+        combined = old.unionByName(staged)
     merged = latest_per_key(combined, key, order).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(updates.schema).parquet(path)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(BUCKET_COLUMN).parquet(path))
+    return spark.read.schema(staged.schema).parquet(path).drop(BUCKET_COLUMN)

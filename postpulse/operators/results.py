@@ -138,6 +138,39 @@ def latest_results(valid: DataFrame, limit: int = 10000) -> DataFrame:
                  .select("doc_id", "inserted_at", "text", "sentiment").limit(limit))
 
 
+def recent_cutoff(docs: DataFrame, at_least: int, unit: str = "hour"):
+    """The start of the latest ``unit`` from which on at least ``at_least``
+    documents were stored, or None when the whole store has fewer.
+
+    Reads only ``inserted_at`` and groups it by ``unit``: one row per hour of
+    history, however large the store.
+    """
+    slots = docs.groupBy(F.date_trunc(unit, "inserted_at").alias("slot")).agg(
+        F.count(F.lit(1)).alias("n"))
+    newest_first = Window.orderBy(F.col("slot").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    row = (slots.withColumn("cum", F.sum("n").over(newest_first))
+                .filter(F.col("cum") >= at_least).agg(F.max("slot").alias("cut")).first())
+    return row.cut
+
+
+def latest_valid_results(docs: DataFrame, limit: int = 10000) -> DataFrame:
+    """The ``limit`` newest valid results, parsing only the recent end of the store.
+
+    A global top-k would bring ``limit`` rows from every task into one.  The
+    store is first cut to the newest hours that hold enough documents (the
+    filter on ``inserted_at`` reaches the Parquet scan); if fewer than
+    ``limit`` of them are valid the cut is widened, so the answer is exact.
+    """
+    need = limit
+    while True:
+        cut = recent_cutoff(docs, need)
+        recent = docs if cut is None else docs.filter(F.col("inserted_at") >= F.lit(cut))
+        valid = valid_results(recent)
+        if cut is None or valid.count() >= limit:
+            return latest_results(valid, limit)
+        need *= 4
+
+
 def sentiment_by_place(valid: DataFrame) -> DataFrame:
     """Positive and negative counts per stored place, null as its own group."""
     return valid.groupBy("geo_location").agg(

@@ -127,3 +127,34 @@ def test_merge_is_idempotent(spark, mid_dir):
     ids = [r.id for r in bumped.collect()]
     assert merged.count() == len(first)
     assert merged.filter(F.col("id").isin(ids) & (F.col("retweets") < 1000)).count() == 0
+
+
+def test_latest_results_cut_is_exact(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/result_docs.parquet")
+    want = rs.latest_results(rs.valid_results(docs), 300).collect()
+    got = rs.latest_valid_results(docs, 300).collect()
+    assert got == want
+    assert rs.latest_valid_results(docs, 10 ** 6).count() == rs.valid_results(docs).count()
+
+
+def test_merge_rewrites_only_touched_buckets(spark, mid_dir):
+    import os
+
+    from postpulse.operators.merge import BUCKET_COLUMN
+    crawl = spark.read.parquet(f"{mid_dir}/crawl_posts.parquet")
+    table = fresh_dir(spark, "test/merge_buckets")
+    order = [F.col("retweets"), F.col("favorites")]
+    merge_latest(spark, crawl, table, "id", order)
+    local = table.replace("file:", "")
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(local, d)))
+                for d in os.listdir(local) if d.startswith(BUCKET_COLUMN)}
+
+    before = files()
+    one = crawl.limit(1).withColumn("retweets", F.col("retweets") + 1)
+    merge_latest(spark, one, table, "id", order)
+    after = files()
+    changed = [d for d in before if before[d] != after[d]]
+    assert len(changed) == 1
+    assert spark.read.parquet(table).count() == crawl.select("id").distinct().count()
