@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 POSITIVE = "1.0"
 NEGATIVE = "0.0"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+DIRECT_SORT_FACTOR = 100
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -160,7 +161,11 @@ def latest_valid_results(docs: DataFrame, limit: int = 10000) -> DataFrame:
     store is first cut to the newest hours that hold enough documents (the
     filter on ``inserted_at`` reaches the Parquet scan); if fewer than
     ``limit`` of them are valid the cut is widened, so the answer is exact.
+    A store of at most ``100 * limit`` documents is sorted directly; its
+    per-task top ``limit`` rows are few enough to merge in one task.
     """
+    if docs.count() <= DIRECT_SORT_FACTOR * limit:
+        return latest_results(valid_results(docs), limit)
     need = limit
     while True:
         cut = recent_cutoff(docs, need)

@@ -131,8 +131,10 @@ def test_merge_is_idempotent(spark, mid_dir):
 
 def test_latest_results_cut_is_exact(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/result_docs.parquet")
-    want = rs.latest_results(rs.valid_results(docs), 300).collect()
-    got = rs.latest_valid_results(docs, 300).collect()
+    want = rs.latest_results(rs.valid_results(docs), 3).collect()
+    got = rs.latest_valid_results(docs, 3).collect()
+    assert docs.count() > rs.DIRECT_SORT_FACTOR * 3
+    assert got == want
     assert got == want
     assert rs.latest_valid_results(docs, 10 ** 6).count() == rs.valid_results(docs).count()
 
