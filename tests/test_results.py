@@ -135,7 +135,6 @@ def test_latest_results_cut_is_exact(spark, mid_dir):
     got = rs.latest_valid_results(docs, 3).collect()
     assert docs.count() > rs.DIRECT_SORT_FACTOR * 3
     assert got == want
-    assert got == want
     assert rs.latest_valid_results(docs, 10 ** 6).count() == rs.valid_results(docs).count()
 
 
