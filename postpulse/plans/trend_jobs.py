@@ -35,7 +35,9 @@ def _share(grouped) -> DataFrame:
 def daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per posting day (UTC): scored crawl posts, positive ones and their share."""
     scored = _scored_crawl(spark, data_dir, ["date"])
-    return _share(scored.groupBy(F.to_date("date").alias("day")))
+    # Days from the epoch, so the day is UTC whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("date") / 86400).cast("int"))
+    return _share(scored.groupBy(day.alias("day")))
 
 
 def hashtag_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:

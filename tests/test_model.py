@@ -124,3 +124,15 @@ def test_trend_breakdowns_add_up(spark, mid_dir):
             want_n[tag] += 1
             want_p[tag] += r.prediction == 1.0
     assert got == {t: (want_n[t], want_p[t]) for t in want_n}
+
+
+def test_daily_sentiment_days_are_utc(spark, mid_dir):
+    from postpulse.plans import trend_jobs
+    crawl = spark.read.parquet(f"{mid_dir}/crawl_posts.parquet")
+    utc_days = {r.d for r in crawl.select(F.expr("date_format(date, 'yyyy-MM-dd')").alias("d")).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        days = {str(r.day) for r in trend_jobs.daily_sentiment_job(spark, mid_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert days <= utc_days
