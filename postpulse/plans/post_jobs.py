@@ -62,20 +62,26 @@ def stream_filter_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB SQL stating what the jobs above return, over the tables as views by name;
 # the tests compare each job with it.
 
-_PHRASE_MATCHES_SQL = r"""WITH phrases AS (
+_PHRASE_MATCHES_SQL = r"""
+WITH phrases AS (
   SELECT DISTINCT lower(regexp_replace(phrase, '^\s+|\s+$', '', 'g')) AS phrase FROM tracked_phrases),
 terms AS (
   SELECT phrase, unnest(string_split_regex(phrase, '\s+')) AS term FROM phrases WHERE phrase <> ''),
+forms AS (
+  SELECT phrase, term,
+         unnest(CASE WHEN term[1] IN ('#', '@') THEN [term] ELSE [term, '#' || term, '@' || term] END) AS form
+  FROM terms),
+n_terms AS (SELECT phrase, count(DISTINCT term) AS n FROM terms GROUP BY phrase),
 posts AS (
   SELECT row_number() OVER () AS rid, *,
-         list_transform(regexp_extract_all(text, '[#@]?[\p{L}\p{N}_]+'), lambda t: lower(t)) AS toks
+         list_distinct(list_transform(regexp_extract_all(text, '[#@]?[\p{L}\p{N}_]+'), lambda t: lower(t))) AS toks
   FROM stream_posts),
+post_tokens AS (SELECT rid, unnest(toks) AS tok FROM posts WHERE text IS NOT NULL),
+term_hits AS (
+  SELECT DISTINCT pt.rid, f.phrase, f.term FROM post_tokens pt JOIN forms f ON pt.tok = f.form),
 hits AS (
-  SELECT p.rid, t.phrase,
-         bool_and(CASE WHEN t.term[1] IN ('#', '@') THEN list_contains(p.toks, t.term)
-                       ELSE list_contains(p.toks, t.term) OR list_contains(p.toks, '#' || t.term)
-                            OR list_contains(p.toks, '@' || t.term) END) AS ok
-  FROM posts p, terms t WHERE p.text IS NOT NULL GROUP BY p.rid, t.phrase)
+  SELECT th.rid, th.phrase, count(*) = any_value(n.n) AS ok
+  FROM term_hits th JOIN n_terms n USING (phrase) GROUP BY th.rid, th.phrase)
 """
 
 FILTER_LANGUAGE_SQL = r"""
