@@ -13,6 +13,22 @@ def with_original(df: DataFrame, text_col: str = "text", orig_col: str = "orig_t
     return df.withColumn(orig_col, F.col(text_col))
 
 
+def to_posts(df: DataFrame, text_col: str, keep: list[str] | None = None) -> DataFrame:
+    """Name the text column ``text`` and keep only it and ``keep``."""
+    return df.select(F.col(text_col).alias("text"), *(keep or []))
+
+
+def with_placeholder_label(df: DataFrame, value: int = 0) -> DataFrame:
+    """Give unlabelled rows a constant ``target``.  Scoring never needs it: the
+    fitted label stage is skipped when the column is absent."""
+    return df.withColumn("target", F.lit(value))
+
+
+def drop_short_text(df: DataFrame, text_col: str = "text", min_chars: int = 2) -> DataFrame:
+    """Keep text of at least ``min_chars`` code points, counted untrimmed."""
+    return df.filter(tf.is_kept(F.col(text_col), min_chars))
+
+
 def drop_null_text(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Drop rows with null text; repeated rows stay."""
     return df.filter(F.col(text_col).isNotNull())
@@ -26,7 +42,7 @@ def clean(df: DataFrame, text_col: str = "text", min_chars: int = 2) -> DataFram
     No shuffle: this serves batch tables and streams alike.
     """
     cleaned = drop_null_text(df, text_col).withColumn(text_col, tf.clean_text(F.col(text_col)))
-    return cleaned.filter(tf.is_kept(F.col(text_col), min_chars))
+    return drop_short_text(cleaned, text_col, min_chars)
 
 
 def cleaning_funnel(df: DataFrame, text_col: str = "text", min_chars: int = 2) -> DataFrame:

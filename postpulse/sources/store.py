@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STORE_SCHEMA = T.StructType([
@@ -21,3 +22,22 @@ def append_results(records: DataFrame, path: str) -> None:
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The store's committed rows (a streaming sink's log is honoured)."""
     return spark.read.schema(STORE_SCHEMA).parquet(path)
+
+
+EXPORT_SCHEMA = T.StructType([
+    T.StructField("tweet", T.StringType()),
+    T.StructField("sentiment", T.StringType()),
+])
+
+
+def read_exported_results(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON Lines results (keys ``tweet`` and ``sentiment``) strictly.
+
+    Malformed lines stop the job, and so does a line without either field:
+    the check is part of each output column, so it cannot be pruned away.
+    """
+    raw = spark.read.schema(EXPORT_SCHEMA).option("mode", "FAILFAST").json(path)
+    ok = F.col("tweet").isNotNull() & F.col("sentiment").isNotNull()
+    error = F.raise_error(F.lit("exported result without tweet or sentiment"))
+    return raw.select(F.when(ok, F.col("tweet")).otherwise(error).alias("text"),
+                      F.when(ok, F.col("sentiment")).otherwise(error).alias("sentiment"))

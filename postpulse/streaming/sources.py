@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.sources.tables import STREAM_POSTS_SCHEMA
@@ -41,6 +42,13 @@ def read_json_post_stream(spark: SparkSession, path: str,
     return reader.json(path)
 
 
+def parse_post_values(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Posts from a source that delivers each post as JSON text in one column
+    (a message queue, a socket): parsed with the declared schema."""
+    parsed = F.from_json(F.col(value_col).cast("string"), STREAM_POSTS_SCHEMA)
+    return df.select(parsed.alias("p")).select("p.*")
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -63,6 +71,12 @@ def append_to_table(stream: DataFrame, table_path: str, checkpoint_path: str,
     return _trigger(writer, available_now, interval).start(table_path)
 
 
+def watch(stream: DataFrame, interval: str = DEFAULT_INTERVAL, rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch to the console, to watch a stream by eye."""
+    return (stream.writeStream.format("console").option("truncate", "false")
+                  .option("numRows", str(rows)).trigger(processingTime=interval).start())
+
+
 def for_each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                    checkpoint_path: str, output_mode: str = "append",
                    available_now: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
