@@ -126,3 +126,59 @@ def test_dedupe_across_batches_and_restart(spark, small_dir):
     got = dd.current_posts(spark.read.parquet(log))
     assert got.count() == posts.select("post_id").distinct().count()
     assert got.agg(F.sum("n_deliveries")).first()[0] == posts.count()
+
+
+def test_empty_source_lands_nothing(spark):
+    src = fresh_dir(spark, "test/empty_source")
+    spark.createDataFrame([], STREAM_POSTS_SCHEMA).write.parquet(src)
+    run = fresh_dir(spark, "test/empty_landing")
+    table, ck = path_in(run, "table"), path_in(run, "ck")
+    run_to_end(append_to_table(read_post_stream(spark, src), table, ck, available_now=True))
+    run_to_end(append_to_table(read_post_stream(spark, src), table, ck, available_now=True))
+    assert spark.read.schema(STREAM_POSTS_SCHEMA).parquet(table).count() == 0
+
+
+def test_failure_in_mid_batch_loses_and_repeats_nothing(spark, small_dir):
+    posts = spark.read.schema(STREAM_POSTS_SCHEMA).parquet(f"{small_dir}/stream_posts.parquet")
+    src = fresh_dir(spark, "test/fail_source")
+    posts.write.parquet(src)
+    run = fresh_dir(spark, "test/fail_run")
+    log, ck = path_in(run, "log"), path_in(run, "ck")
+
+    def write_then_fail(batch, batch_id):
+        # Half the batch reaches the log, then the batch fails.
+        batch.limit(batch.count() // 2).write.mode("append").parquet(log)
+        raise RuntimeError("simulated failure after a partial write")
+
+    query = (dd.dedupe_updates(read_post_stream(spark, src)).writeStream
+             .foreachBatch(write_then_fail).outputMode("update")
+             .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    run_to_end(dd.run_dedupe(read_post_stream(spark, src), log, ck, available_now=True))
+    got = dd.current_posts(spark.read.parquet(log))
+    assert got.count() == posts.select("post_id").distinct().count()
+    assert got.agg(F.sum("n_deliveries")).first()[0] == posts.count()
+
+
+def test_scoring_stream_survives_restart(spark, small_dir):
+    model = model_jobs.clf.load_model(model_jobs.saved_model_path(spark, small_dir))
+    phrases = post_jobs.tracked_phrases(spark, small_dir)
+    posts = spark.read.schema(STREAM_POSTS_SCHEMA).parquet(f"{small_dir}/stream_posts.parquet")
+    staging = fresh_dir(spark, "test/score_staging")
+    parts = _write_parts(posts, staging, 2)
+    src = fresh_dir(spark, "test/score_source")
+    run = fresh_dir(spark, "test/score_run")
+    store, ck = path_in(run, "store"), path_in(run, "ck")
+    spark.read.parquet(parts[0]).write.mode("append").parquet(src)
+    for _ in range(2):
+        run_to_end(append_to_table(sc.score_stream(read_post_stream(spark, src), model, phrases),
+                                   store, ck, available_now=True))
+    spark.read.parquet(parts[1]).write.mode("append").parquet(src)
+    run_to_end(append_to_table(sc.score_stream(read_post_stream(spark, src), model, phrases),
+                               store, ck, available_now=True))
+    batch = sc.score_stream(posts, model, phrases)
+    assert sorted(read_store(spark, store).collect()) == sorted(batch.collect())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html.entities
 import re
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +143,50 @@ def test_clean_is_narrow(spark, mid_dir):
     plan = clean(with_original(spark.read.parquet(f"{mid_dir}/crawl_posts.parquet").select("id", "text")))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in text
+
+
+class _TextOfHtml(HTMLParser):
+    """Text of a page by Python's event-based HTML parser: script and style
+    content dropped, block tags and <br> as a space, references decoded."""
+
+    BLOCK = {"p", "div", "li", "ul", "ol", "table", "tr", "td", "th", "blockquote", "br",
+             "h1", "h2", "h3", "h4", "h5", "h6"}
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.parts, self.skip = [], 0
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("script", "style"):
+            self.skip += 1
+        elif tag in self.BLOCK:
+            self.parts.append(" ")
+
+    def handle_startendtag(self, tag, attrs):
+        if tag in self.BLOCK:
+            self.parts.append(" ")
+
+    def handle_endtag(self, tag):
+        if tag in ("script", "style"):
+            self.skip = max(0, self.skip - 1)
+        elif tag in self.BLOCK:
+            self.parts.append(" ")
+
+    def handle_data(self, data):
+        if not self.skip:
+            self.parts.append(data)
+
+    @classmethod
+    def text(cls, page: str) -> str:
+        parser = cls()
+        parser.feed(page)
+        parser.close()
+        return re.sub(_WS + "+", " ", "".join(parser.parts)).strip(" ")
+
+
+def test_pages_match_html_parser(spark, mid_dir):
+    pages = spark.read.parquet(f"{mid_dir}/pages.parquet")
+    rows = pages.select("html", tf.extract_text(F.col("html")).alias("t")).collect()
+    assert rows
+    for r in rows:
+        assert r.t == _TextOfHtml.text(r.html)
