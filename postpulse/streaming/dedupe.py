@@ -15,13 +15,15 @@ earliest delivery, so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators.merge import latest_per_key
+from postpulse.operators.merge import latest_per_key, read_if_exists
 from postpulse.streaming.sources import DEFAULT_INTERVAL, for_each_batch
 
 REDELIVERY_WINDOW = "1 hour"
+LOG_SCHEMA = ("post_id long, session_start timestamp, received_at timestamp, user_name string, "
+              "lang string, text string, n_deliveries long, batch_id long")
 
 
 def dedupe_updates(posts: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
@@ -47,6 +49,12 @@ def run_dedupe(posts: DataFrame, log_path: str, checkpoint_path: str,
                           available_now=available_now, interval=interval)
 
 
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The update log; empty when the stream has delivered nothing yet."""
+    log = read_if_exists(spark, log_path, LOG_SCHEMA)
+    return log if log is not None else spark.createDataFrame([], LOG_SCHEMA)
+
+
 def current_posts(log: DataFrame) -> DataFrame:
     """One row per post: its first delivery and the number of deliveries."""
     log = log.withColumn("session_key", F.concat_ws(":", F.col("post_id").cast("string"),

@@ -81,4 +81,4 @@ def dedupe_stream_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = path_in(run_dir, "log")
     run_to_end(dd.run_dedupe(post_stream(spark, data_dir), log, path_in(run_dir, "checkpoint"),
                              available_now=True))
-    return dd.current_posts(spark.read.parquet(log))
+    return dd.current_posts(dd.read_log(spark, log))
