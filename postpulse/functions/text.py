@@ -42,9 +42,11 @@ MENTION_URL_PATTERN = r"@[A-Za-z0-9_]+|https?://[^ ]+|www.[^ ]+"
 
 REPLACEMENT_CHARACTER = "\ufffd"
 
-_NAMED_REF = r"^&([A-Za-z][A-Za-z0-9]*);"
-_DECIMAL_REF = r"^&#([0-9]{1,7});"
-_HEX_REF = r"^&#[xX]([0-9A-Fa-f]{1,6});"
+# A character reference at the start of a piece: a name, '#' and decimal
+# digits, or '#x' and hex digits, then ';'.  Group 1 is what lies between.
+_REFERENCE = r"^&([A-Za-z][A-Za-z0-9]*|#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6});"
+# Looked up first: a literal map is searched in key order.
+_COMMON_NAMES = ("amp", "quot", "lt", "gt", "nbsp", "apos")
 
 
 def _named_entities() -> dict[str, str]:
@@ -71,7 +73,7 @@ def _sql_text(value: str) -> str:
 
 def _entity_map_sql() -> str:
     table = _named_entities()
-    names = sorted(table)
+    names = list(_COMMON_NAMES) + sorted(set(table) - set(_COMMON_NAMES))
     keys = ", ".join(f"'{n}'" for n in names)
     values = ", ".join(_sql_text(table[n]) for n in names)
     return f"map_from_arrays(array({keys}), array({values}))"
@@ -94,23 +96,31 @@ def _code_point_text(n: Column) -> Column:
     return F.when(valid, F.decode(utf32, "UTF-32")).otherwise(F.lit(REPLACEMENT_CHARACTER))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Lambda bodies run without code generation, so an expression used twice
+    in one would be computed twice."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _reference_text(ref: Column, entities: Column) -> Column:
+    """The text a reference stands for (``ref`` without '&' and ';'), or null."""
+    hex_digits = F.substring(ref, 3, 6)
+    dec_digits = F.substring(ref, 2, 7)
+    return (F.when(ref == "", F.lit(None).cast("string"))
+             .when(F.startswith(ref, F.lit("#x")) | F.startswith(ref, F.lit("#X")),
+                   _code_point_text(F.conv(hex_digits, 16, 10).cast("int")))
+             .when(F.startswith(ref, F.lit("#")), _code_point_text(dec_digits.cast("int")))
+             .otherwise(F.try_element_at(entities, ref)))
+
+
 def _decode_piece(piece: Column, entities: Column) -> Column:
     """Decode a reference at the start of ``piece`` (which starts with '&')."""
-    name = F.regexp_extract(piece, _NAMED_REF, 1)
-    named = F.try_element_at(entities, name)
-    dec = F.regexp_extract(piece, _DECIMAL_REF, 1)
-    hexa = F.regexp_extract(piece, _HEX_REF, 1)
-    return (
-        F.when((name != "") & named.isNotNull(),
-               F.concat(named, F.substring(piece, F.length(name) + 3, 1 << 30)))
-        .when(dec != "",
-              F.concat(_code_point_text(dec.cast("int")),
-                       F.substring(piece, F.length(dec) + 4, 1 << 30)))
-        .when(hexa != "",
-              F.concat(_code_point_text(F.conv(hexa, 16, 10).cast("int")),
-                       F.substring(piece, F.length(hexa) + 5, 1 << 30)))
-        .otherwise(piece)
-    )
+    def with_ref(ref: Column) -> Column:
+        return _let(_reference_text(ref, entities), lambda text: F.when(
+            text.isNull(), piece).otherwise(F.concat(text, F.substring(piece, F.length(ref) + 3, 1 << 30))))
+    return _let(F.regexp_extract(piece, _REFERENCE, 1), with_ref)
 
 
 def decode_entities(text: Column) -> Column:
