@@ -102,8 +102,11 @@ def _with_matched_phrases_join(df: DataFrame, phrases: DataFrame, text_col: str,
                  .drop("_row"))
 
 
-def keyword_match(df: DataFrame, phrases: DataFrame, text_col: str = "text") -> Column:
-    """Predicate: the row matches a phrase, or there are no phrases."""
+def keyword_match(phrases: DataFrame, text_col: str = "text") -> Column:
+    """Predicate: the row matches a phrase, or there are no phrases.
+
+    For phrase lists short enough to compile; use :func:`filter_keywords` or
+    :func:`with_matched_phrases` for any length."""
     specs = phrase_specs(phrases)
     if specs is not None:
         if not specs:

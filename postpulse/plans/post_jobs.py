@@ -47,9 +47,11 @@ def keyword_hit_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_filter_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at each filter of the scoring stream, counted in one pass."""
-    posts = read_table(spark, data_dir, "stream_posts").select("lang", "text")
+    posts = read_table(spark, data_dir, "stream_posts").select("post_id", "lang", "text")
+    posts = ps.with_matched_phrases(posts, tracked_phrases(spark, data_dir))
     english = ps.is_language()
-    matched = english & ps.keyword_match(posts, tracked_phrases(spark, data_dir))
+    phrases_empty = tracked_phrases(spark, data_dir).limit(1).count() == 0
+    matched = english & (F.lit(phrases_empty) | (F.size("matched") > 0))
     kept = matched & F.col("text").isNotNull() & tf.is_kept(tf.clean_text(F.col("text")))
     return posts.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_raw"),
