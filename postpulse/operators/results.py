@@ -154,6 +154,21 @@ def recent_cutoff(docs: DataFrame, at_least: int, unit: str = "hour"):
     return row.cut
 
 
+def _recent_valid(docs: DataFrame, limit: int) -> DataFrame:
+    """Valid documents of the newest hours holding at least ``limit`` valid ones
+    (all valid documents when the store is small or has fewer)."""
+    if docs.count() <= DIRECT_SORT_FACTOR * limit:
+        return valid_results(docs)
+    need = limit
+    while True:
+        cut = recent_cutoff(docs, need)
+        recent = docs if cut is None else docs.filter(F.col("inserted_at") >= F.lit(cut))
+        valid = valid_results(recent)
+        if cut is None or valid.count() >= limit:
+            return valid
+        need *= 4
+
+
 def latest_valid_results(docs: DataFrame, limit: int = 10000) -> DataFrame:
     """The ``limit`` newest valid results, parsing only the recent end of the store.
 
@@ -164,16 +179,13 @@ def latest_valid_results(docs: DataFrame, limit: int = 10000) -> DataFrame:
     A store of at most ``100 * limit`` documents is sorted directly; its
     per-task top ``limit`` rows are few enough to merge in one task.
     """
-    if docs.count() <= DIRECT_SORT_FACTOR * limit:
-        return latest_results(valid_results(docs), limit)
-    need = limit
-    while True:
-        cut = recent_cutoff(docs, need)
-        recent = docs if cut is None else docs.filter(F.col("inserted_at") >= F.lit(cut))
-        valid = valid_results(recent)
-        if cut is None or valid.count() >= limit:
-            return latest_results(valid, limit)
-        need *= 4
+    return latest_results(_recent_valid(docs, limit), limit)
+
+
+def list_valid_results(docs: DataFrame, limit: int = 10000) -> DataFrame:
+    """At most ``limit`` valid results in no order, taken from the recent end of
+    the store, so the limit never gathers rows from every task of a large store."""
+    return list_results(_recent_valid(docs, limit), limit)
 
 
 def sentiment_by_place(valid: DataFrame) -> DataFrame:

@@ -159,3 +159,14 @@ def test_merge_rewrites_only_touched_buckets(spark, mid_dir):
     changed = [d for d in before if before[d] != after[d]]
     assert len(changed) == 1
     assert spark.read.parquet(table).count() == crawl.select("id").distinct().count()
+
+
+def test_bounded_listing(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/result_docs.parquet")
+    valid_ids = {r.doc_id for r in rs.valid_results(docs).collect()}
+    listed = rs.list_valid_results(docs.select("doc_id", "inserted_at", "body"), 5)
+    rows = listed.collect()
+    assert len(rows) == 5
+    assert all(r.sentiment in ("0.0", "1.0") for r in rows)
+    every = rs.list_valid_results(docs, 10 ** 6).count()
+    assert every == len(valid_ids)
