@@ -8,6 +8,7 @@ common token costs one partial row per task, not one row per occurrence.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +51,10 @@ def top_terms(stats: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:
     into one, this finds the count of the k-th term from the histogram of
     counts (one row per distinct count value), keeps every term above it and
     only the needed ties at it.  The final ranking runs over at most ``k`` rows.
+    The statistics are held only while the cut is found; the (small) result
+    is materialized and kept instead.
     """
-    stats = stats.persist()
+    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
     hist = stats.groupBy("total_count").agg(F.count(F.lit(1)).alias("n_terms"))
     running = Window.orderBy(F.col("total_count").desc()).rowsBetween(Window.unboundedPreceding, 0)
     cut = (hist.withColumn("cum", F.sum("n_terms").over(running))
@@ -69,11 +72,14 @@ def top_terms(stats: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:
                      .orderBy("term").limit(int(k - n_above)))
         kept = above.unionByName(ties)
     rank = Window.orderBy(F.col("total_count").desc(), F.col("term").asc())
-    return kept.select(
+    ranked = kept.select(
         "term",
         (F.row_number().over(rank) - 1).cast("int").alias("term_index"),
         "total_count", "doc_count",
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked.count()
+    stats.unpersist()
+    return ranked
 
 
 def fit_vocabulary(train_corpus: DataFrame, k: int = VOCABULARY_SIZE,

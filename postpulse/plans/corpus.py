@@ -48,7 +48,7 @@ def prepared_corpus(spark: SparkSession, data_dir: str) -> PreparedCorpus:
     if key not in _PREPARED:
         corpus = labelled_corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
         train = corpus.filter(F.col("part") == "train")
-        vocabulary = fx.fit_vocabulary(train).persist(StorageLevel.MEMORY_AND_DISK)
+        vocabulary = fx.fit_vocabulary(train)
         terms = fx.vocabulary_list(vocabulary)
         n_train = train.count()
         _PREPARED[key] = PreparedCorpus(corpus, vocabulary, terms, n_train)
