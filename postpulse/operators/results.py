@@ -201,7 +201,7 @@ def positive_share(valid: DataFrame) -> DataFrame:
                                   F.count(F.lit(1))).alias("positive_pct"))
 
 
-def drop_reinserts(docs: DataFrame, within_seconds: int = 60, valid: DataFrame | None = None) -> DataFrame:
+def drop_reinserts(docs: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Valid documents that are not retried copies of an earlier one.
 
     A document is a re-insert when a byte-identical body was stored before it
