@@ -24,13 +24,19 @@ CSV_OPTIONS = {
 }
 
 
+# Reading: an unquoted empty field is null and a quoted "" an empty string.
+# The null marker is set to a character that never occurs in text, so only a
+# missing value reads as null.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan a headerless six-column CSV by position, every value a string.
 
     One record per line, so large files split across tasks.  An unquoted
     empty field reads as null and a quoted empty one as an empty string.
     """
-    return (spark.read.schema(LABELLED_CSV_SCHEMA).options(**CSV_OPTIONS)
+    return (spark.read.schema(LABELLED_CSV_SCHEMA).options(**READ_OPTIONS)
                  .option("header", "false").option("multiLine", "false").csv(path))
 
 
@@ -44,7 +50,7 @@ def read_posts_csv(spark: SparkSession, path: str, columns: list[str],
     files are read whole per file, so a large export should be written as
     many files.
     """
-    df = (spark.read.options(**CSV_OPTIONS).option("header", "true")
+    df = (spark.read.options(**READ_OPTIONS).option("header", "true")
                .option("inferSchema", "false").option("multiLine", str(multi_line).lower())
                .csv(path))
     return df.select([F.col(c).cast("string").alias(c) for c in columns])

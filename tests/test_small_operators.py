@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from postpulse.operators.cleaning import drop_short_text, to_posts, with_placeholder_label
 from postpulse.operators.reports import split_predictions
 from postpulse.session import fresh_dir
+from postpulse.sources.csv_files import read_labelled_csv, read_posts_csv, write_csv
 from postpulse.sources.store import read_exported_results
 from postpulse.streaming.sources import parse_post_values
 
@@ -56,3 +57,33 @@ def test_read_exported_results(spark):
         .write.option("ignoreNullFields", "true").json(bad)
     with pytest.raises(PySparkException, match="without tweet or sentiment"):
         read_exported_results(spark, bad).collect()
+
+
+# A made-up CSV export for the test: record 2 has a quoted line break and
+# record 3 a doubled quote inside a quoted field.
+QUOTED_CSV = 'id,bio,text\n1,plain,hello\n2,"two\nlines",second\n3,x,"say ""hi"", ok"\n4,x,\n5,plain,hello\n'
+
+
+def test_csv_with_quoted_line_breaks(spark):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="postpulse-csv-")
+    with open(os.path.join(folder, "posts.csv"), "w", encoding="utf-8") as fh:
+        fh.write(QUOTED_CSV)
+    whole = read_posts_csv(spark, folder, ["id", "bio", "text"]).collect()
+    assert len(whole) == 5
+    assert [r.text for r in sorted(whole, key=lambda r: r.id)] == ["hello", "second", 'say "hi", ok', None, "hello"]
+    assert any(r.bio == "two\nlines" for r in whole)
+    by_line = read_posts_csv(spark, folder, ["id", "bio", "text"], multi_line=False).collect()
+    assert len(by_line) == 6
+
+
+def test_labelled_csv_keeps_nulls_and_empty_strings(spark):
+    path = fresh_dir(spark, "test/labelled_csv")
+    rows = [("0", "1", "d", "q", "u", ""), ("4", "2", "d", "q", "u", None),
+            ("4", "3", "d", "q", "u", ' lead, "quoted" and �\U0001F600 ')]
+    df = spark.createDataFrame(rows, "_c0 string, _c1 string, _c2 string, _c3 string, _c4 string, _c5 string")
+    write_csv(df, path, header=False)
+    back = sorted(read_labelled_csv(spark, path).collect(), key=lambda r: r._c1)
+    assert [tuple(r) for r in back] == rows
