@@ -87,3 +87,21 @@ def test_labelled_csv_keeps_nulls_and_empty_strings(spark):
     write_csv(df, path, header=False)
     back = sorted(read_labelled_csv(spark, path).collect(), key=lambda r: r._c1)
     assert [tuple(r) for r in back] == rows
+
+
+def test_corpus_csv_round_trips(spark, mid_dir):
+    from pyspark.sql import functions as F
+    training = spark.read.parquet(f"{mid_dir}/training_posts.parquet").select(
+        "target", "post_id", "posted", "query_flag", "user_name",
+        F.regexp_replace("text", r"\r\n|\r|\n", " ").alias("text"))
+    path = fresh_dir(spark, "test/training_csv")
+    write_csv(training, path, header=False)
+    back = read_labelled_csv(spark, path).collect()
+    want = training.select([F.col(c).cast("string") for c in training.columns]).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(map(tuple, want), key=str)
+    crawl = spark.read.parquet(f"{mid_dir}/crawl_posts.parquet")
+    path = fresh_dir(spark, "test/crawl_csv")
+    write_csv(crawl, path, header=True)
+    back = read_posts_csv(spark, path, ["id", "user_name", "text", "hashtags"]).collect()
+    want = crawl.selectExpr("CAST(id AS STRING)", "user_name", "text", "hashtags").collect()
+    assert sorted(map(tuple, back), key=str) == sorted(map(tuple, want), key=str)
