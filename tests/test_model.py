@@ -136,3 +136,13 @@ def test_daily_sentiment_days_are_utc(spark, mid_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert days <= utc_days
+
+
+def test_seeded_forest_is_repeatable(spark, mid_dir):
+    from postpulse.plans.corpus import prepared_corpus
+    prepared = prepared_corpus(spark, mid_dir)
+    runs = []
+    for _ in range(2):
+        model = clf.train(prepared.part("train"), prepared.terms, clf.random_forest(), n_rows=prepared.n_train)
+        runs.append(sorted(clf.score(prepared.part("validation"), model, keep=["post_id"]).collect()))
+    assert runs[0] == runs[1]
