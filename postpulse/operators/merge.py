@@ -19,7 +19,7 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-BUCKET_COLUMN = "key_bucket"
+BUCKET_COLUMN = "part_key"
 DEFAULT_BUCKETS = 64
 
 
@@ -33,26 +33,30 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str,
-                 order: list[Column], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 order: list[Column], buckets: int = DEFAULT_BUCKETS,
+                 partition: Column | None = None) -> DataFrame:
     """Merge ``updates`` into the Parquet table at ``path`` by ``key``.
 
     New keys are inserted and a known key keeps whichever row is latest by
     ``order``, so running the same merge twice changes nothing.
 
-    The table is split into ``buckets`` folders by a hash of the key.  A merge
-    reads back only the buckets its updates touch (partition pruning) and
-    replaces only those (dynamic partition overwrite), so a small update to a
-    large table rewrites a small part of it.  The merged rows are
-    checkpointed to the shared checkpoint folder first, which cuts the lineage
-    that still reads the files being replaced.
+    The table is split into folders by ``partition``, an expression that must
+    be equal on every row of one key; by default a hash of the key into
+    ``buckets``.  A stable attribute with time locality (a post's day) is the
+    better choice when updates cluster in time, since a merge reads back only
+    the folders its updates fall into (partition pruning) and replaces only
+    those (dynamic partition overwrite).  The merged rows are checkpointed to
+    the shared checkpoint folder first, which cuts the lineage that still
+    reads the files being replaced.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    staged = updates.withColumn(BUCKET_COLUMN, bucket)
+    if partition is None:
+        partition = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    staged = updates.withColumn(BUCKET_COLUMN, partition.cast("string"))
     existing = read_if_exists(spark, path, staged.schema)
     if existing is None:
         combined = staged
     else:
-        # At most ``buckets`` values reach the driver.
+        # One value per folder the updates touch: bounded by the folder count.
         touched = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
         old = existing.filter(F.col(BUCKET_COLUMN).isin(touched)).select(*staged.columns)
         combined = old.unionByName(staged)

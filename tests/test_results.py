@@ -146,6 +146,11 @@ def test_merge_rewrites_only_touched_buckets(spark, mid_dir):
     table = fresh_dir(spark, "test/merge_buckets")
     order = [F.col("retweets"), F.col("favorites")]
     merge_latest(spark, crawl, table, "id", order)
+    by_day = fresh_dir(spark, "test/merge_days")
+    merge_latest(spark, crawl, by_day, "id", order, partition=F.to_date("date"))
+    one_day = crawl.orderBy(F.col("date").desc()).limit(3).withColumn("favorites", F.col("favorites") + 1)
+    merged = merge_latest(spark, one_day, by_day, "id", order, partition=F.to_date("date"))
+    assert merged.count() == crawl.select("id").distinct().count()
     local = table.replace("file:", "")
 
     def files():
