@@ -41,8 +41,14 @@ def clean(df: DataFrame, text_col: str = "text", min_chars: int = 2) -> DataFram
     cleaned text is shorter than ``min_chars`` code points (untrimmed) go.
     No shuffle: this serves batch tables and streams alike.
     """
-    cleaned = drop_null_text(df, text_col).withColumn(text_col, tf.clean_text(F.col(text_col)))
-    return drop_short_text(cleaned, text_col, min_chars)
+    rows = drop_null_text(df, text_col)
+    others = [c for c in rows.columns if c != text_col]
+    # The cleaned text comes out of a one-element explode: a filter on it can
+    # not be pushed below the generator, so cleaning runs once per row.  A
+    # plain projection would be copied into the pushed-down length filter and
+    # computed twice, the first time before any repartitioning.
+    once = rows.select(*others, F.explode(F.array(tf.clean_text(F.col(text_col)))).alias(text_col))
+    return drop_short_text(once, text_col, min_chars).select(*rows.columns)
 
 
 def cleaning_funnel(df: DataFrame, text_col: str = "text", min_chars: int = 2) -> DataFrame:
