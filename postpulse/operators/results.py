@@ -23,26 +23,34 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
+def _typed_fields(v: Column) -> Column:
+    """The fields of a parsed body that the checks and reports read."""
+    tweet_type = _field_type(v, "tweet")
+    sentiment_type = _field_type(v, "sentiment")
+    return F.struct(
+        F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False)).alias("is_object"),
+        tweet_type.alias("tweet_type"),
+        sentiment_type.alias("sentiment_type"),
+        F.when(tweet_type == "STRING", F.variant_get(v, "$.tweet", "string")).alias("tweet"),
+        F.try_variant_get(v, "$.sentiment", "string").alias("sentiment_text"),
+        F.when(sentiment_type == "STRING", F.variant_get(v, "$.sentiment", "string")).alias("sentiment"),
+        F.when(_field_type(v, "post_id").isin(*INTEGER_TYPES),
+               F.try_variant_get(v, "$.post_id", "bigint")).alias("doc_post_id"),
+        F.when(_field_type(v, "geo_location") == "STRING",
+               F.variant_get(v, "$.geo_location", "string")).alias("doc_geo"),
+    )
+
+
 def parse_documents(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Add typed fields of each body: ``is_object``, ``tweet``, ``sentiment``,
-    their JSON types, an integer ``doc_post_id`` and a string ``doc_geo``."""
-    v = F.try_parse_json(F.col(body_col))
-    parsed = df.withColumn("_v", v)
-    v = F.col("_v")
-    return (parsed
-            .withColumn("is_object", F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")),
-                                                F.lit(False)))
-            .withColumn("tweet_type", _field_type(v, "tweet"))
-            .withColumn("sentiment_type", _field_type(v, "sentiment"))
-            .withColumn("tweet", F.when(F.col("tweet_type") == "STRING",
-                                        F.variant_get(v, "$.tweet", "string")))
-            .withColumn("sentiment_text", F.try_variant_get(v, "$.sentiment", "string"))
-            .withColumn("sentiment", F.when(F.col("sentiment_type") == "STRING", F.col("sentiment_text")))
-            .withColumn("doc_post_id", F.when(_field_type(v, "post_id").isin(*INTEGER_TYPES),
-                                              F.try_variant_get(v, "$.post_id", "bigint")))
-            .withColumn("doc_geo", F.when(_field_type(v, "geo_location") == "STRING",
-                                          F.variant_get(v, "$.geo_location", "string")))
-            .drop("_v"))
+    their JSON types, an integer ``doc_post_id`` and a string ``doc_geo``.
+
+    Each body is parsed once: the parse is bound as a lambda variable and the
+    fields come out of a one-element explode, so a later filter on them cannot
+    be pushed below it and parse the body again.
+    """
+    fields = F.transform(F.array(F.try_parse_json(F.col(body_col))), _typed_fields)
+    return df.select("*", F.explode(fields).alias("_doc")).select(*df.columns, "_doc.*")
 
 
 def invalid_reason() -> Column:
