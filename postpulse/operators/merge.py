@@ -60,7 +60,10 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str,
         touched = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
         old = existing.filter(F.col(BUCKET_COLUMN).isin(touched)).select(*staged.columns)
         combined = old.unionByName(staged)
-    merged = latest_per_key(combined, key, order).checkpoint(eager=True)
+    # Rebalancing by folder lets adaptive execution give each folder few
+    # tasks (few files) and split an oversized folder into advisory-size parts.
+    merged = (latest_per_key(combined, key, order).hint("rebalance", BUCKET_COLUMN)
+                                                  .checkpoint(eager=True))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(BUCKET_COLUMN).parquet(path))
     return spark.read.schema(staged.schema).parquet(path).drop(BUCKET_COLUMN)

@@ -6,7 +6,6 @@ The folder that holds sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -21,8 +20,7 @@ def data_root() -> str:
 def spark():
     session = build_session(
         "postpulse-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4",
-              "spark.checkpoint.dir": tempfile.mkdtemp(prefix="postpulse-tests-")})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
