@@ -108,3 +108,23 @@ LEFT JOIN (SELECT h.phrase, h.rid, p.post_id FROM hits h JOIN posts p USING (rid
            WHERE h.ok AND p.lang = 'en') x ON x.phrase = ph.phrase
 GROUP BY ph.phrase
 """
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def stream_late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day (UTC): deliveries, those arriving more than an hour after
+    the post was written, their share, and the longest delay in hours.
+
+    Sizes the window the de-duplicating stream keeps state for."""
+    posts = read_table(spark, data_dir, "stream_posts").select("created_at", "received_at")
+    delay = F.unix_micros("received_at") - F.unix_micros("created_at")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    counts = posts.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_deliveries"),
+        F.count_if(delay > LATE_AFTER_SECONDS * 1_000_000).cast("bigint").alias("n_late"),
+        (F.max(delay) / F.lit(3600 * 1_000_000)).alias("max_delay_hours"))
+    return counts.select("day", "n_deliveries", "n_late",
+                         F.try_divide(F.lit(100.0) * F.col("n_late"), F.col("n_deliveries")).alias("late_pct"),
+                         "max_delay_hours")

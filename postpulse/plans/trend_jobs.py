@@ -48,3 +48,12 @@ def hashtag_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_extract_all(F.col("hashtags"), F.lit(HASHTAG_ITEM_PATTERN), 1), lambda t: F.lower(t)))
     exploded = scored.select(F.explode(tags).alias("hashtag"), "prediction")
     return _share(exploded.groupBy("hashtag"))
+
+
+def author_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl author (display name): scored posts, positive ones and their share.
+
+    One account can write a large part of the crawl; the grouped counts
+    combine map-side, so it costs one partial row per task."""
+    scored = _scored_crawl(spark, data_dir, ["user_name"])
+    return _share(scored.groupBy("user_name"))

@@ -146,3 +146,14 @@ def test_seeded_forest_is_repeatable(spark, mid_dir):
         model = clf.train(prepared.part("train"), prepared.terms, clf.random_forest(), n_rows=prepared.n_train)
         runs.append(sorted(clf.score(prepared.part("validation"), model, keep=["post_id"]).collect()))
     assert runs[0] == runs[1]
+
+
+def test_author_sentiment_adds_up(spark, mid_dir):
+    from postpulse.plans import trend_jobs
+    share = model_jobs.score_crawl_share_job(spark, mid_dir).first()
+    authors = trend_jobs.author_sentiment_job(spark, mid_dir)
+    totals = authors.agg(F.sum("n_posts").alias("n"), F.sum("n_positive").alias("p")).first()
+    assert (totals.n, totals.p) == (share.n_total, share.n_positive)
+    assert authors.count() == model_jobs.cleaned_crawl(spark, mid_dir).join(
+        spark.read.parquet(f"{mid_dir}/crawl_posts.parquet").select("id", "user_name").distinct(), "id"
+    ).select("user_name").distinct().count()

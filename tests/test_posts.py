@@ -102,3 +102,18 @@ def test_keyword_tokens_are_whole_tokens(spark):
     got = [r.t for r in df.select(keyword_tokens(F.col("text")).alias("t")).collect()]
     want = [[m.lower() for m in re.findall(r"[#@]?[\w]+", t)] for t in texts]
     assert got == want
+
+
+def test_stream_late_arrivals_match_python(spark, mid_dir):
+    from collections import defaultdict
+    rows = spark.read.parquet(f"{mid_dir}/stream_posts.parquet").select("created_at", "received_at").collect()
+    want = defaultdict(lambda: [0, 0, 0.0])
+    for r in rows:
+        day = r.received_at.date()
+        delay = (r.received_at - r.created_at).total_seconds()
+        want[day][0] += 1
+        want[day][1] += delay > 3600
+        want[day][2] = max(want[day][2], delay / 3600)
+    got = {r.day: (r.n_deliveries, r.n_late, round(r.max_delay_hours, 6))
+           for r in post_jobs.stream_late_arrivals_job(spark, mid_dir).collect()}
+    assert got == {d: (a, b, round(c, 6)) for d, (a, b, c) in want.items()}
