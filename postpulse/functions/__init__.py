@@ -1,0 +1 @@
+"""Column functions: text cleaning, the model tokenizer and keyword tokens."""

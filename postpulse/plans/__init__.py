@@ -1,0 +1 @@
+"""Jobs: each reads a folder of the project's Parquet tables and returns a DataFrame."""
