@@ -121,7 +121,10 @@ def filter_keywords(df: DataFrame, phrases: DataFrame, text_col: str = "text") -
     if specs is not None:
         if not specs:
             return df
-        return df.filter(F.size(matched_phrases_literal(F.col(text_col), specs)) > 0)
+        # Matching comes out of a one-element explode so that it runs where the
+        # rows are (after any spreading of the scan), not pushed into the scan.
+        hit = F.explode(F.array(F.size(matched_phrases_literal(F.col(text_col), specs)) > 0))
+        return df.select("*", hit.alias("_hit")).filter(F.col("_hit")).drop("_hit")
     matched = _with_matched_phrases_join(df, phrases, text_col, "_matched")
     return matched.filter(F.size("_matched") > 0).drop("_matched")
 
