@@ -157,3 +157,18 @@ def test_author_sentiment_adds_up(spark, mid_dir):
     assert authors.count() == model_jobs.cleaned_crawl(spark, mid_dir).join(
         spark.read.parquet(f"{mid_dir}/crawl_posts.parquet").select("id", "user_name").distinct(), "id"
     ).select("user_name").distinct().count()
+
+
+def test_models_beat_the_majority_share_at_scale(spark):
+    import os
+
+    from tests.conftest import data_root
+    big = os.path.join(data_root(), "sf0.1")
+    summary = model_jobs.train_sentiment_model_job(spark, big).first()
+    rows = model_jobs.fit_linear_svc_job(spark, big)
+    n = rows.count()
+    share_of_ones = 100.0 * rows.filter("label = 1.0").count() / n
+    assert summary.n_validation == n >= 100
+    assert summary.accuracy_pct > share_of_ones
+    lr = model_jobs.fit_logistic_regression_job(spark, big)
+    assert 100.0 * lr.filter("label = prediction").count() / n > share_of_ones
