@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import classifiers as clf
 from postpulse.operators import posts as ps
 from postpulse.operators.cleaning import clean, with_original
+from postpulse.operators.merge import read_if_exists
 from postpulse.operators.results import NEGATIVE, POSITIVE
 from postpulse.sources.store import STORE_SCHEMA
 from postpulse.streaming.sources import DEFAULT_INTERVAL, append_to_table, for_each_batch
@@ -75,9 +76,8 @@ def run_running_counts(stored: DataFrame, counts_path: str, checkpoint_path: str
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The two published counts; zero for both before the first batch."""
     names = spark.createDataFrame([("positive",), ("negative",)], "polarity string")
-    try:
-        counts = spark.read.schema("polarity string, n bigint").parquet(counts_path)
-    except Exception:
+    counts = read_if_exists(spark, counts_path, "polarity string, n bigint")
+    if counts is None:
         return names.withColumn("n", F.lit(0).cast("bigint"))
     return names.join(counts, "polarity", "left").select(
         "polarity", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
