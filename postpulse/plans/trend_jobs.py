@@ -15,8 +15,9 @@ from postpulse.operators.cleaning import clean
 from postpulse.plans.model_jobs import saved_model_path
 from postpulse.sources.tables import read_table
 
-# A hashtag list is stored as text such as "['jabday', 'booster']".
-HASHTAG_ITEM_PATTERN = r"'([^']*)'"
+# A hashtag list is stored as text such as "['jabday', 'booster']"; an item
+# holding an apostrophe is written in double quotes instead.
+HASHTAG_ITEM_PATTERN = "'([^']*)'|\"([^\"]*)\""
 
 
 def _scored_crawl(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
@@ -44,8 +45,10 @@ def hashtag_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed hashtag (lower-cased): scored crawl posts carrying it and their
     positive share.  A post counts once for each distinct hashtag it lists."""
     scored = _scored_crawl(spark, data_dir, ["hashtags"])
-    tags = F.array_distinct(F.transform(
-        F.regexp_extract_all(F.col("hashtags"), F.lit(HASHTAG_ITEM_PATTERN), 1), lambda t: F.lower(t)))
+    single = F.regexp_extract_all(F.col("hashtags"), F.lit(HASHTAG_ITEM_PATTERN), 1)
+    double = F.regexp_extract_all(F.col("hashtags"), F.lit(HASHTAG_ITEM_PATTERN), 2)
+    items = F.filter(F.concat(single, double), lambda t: t != "")
+    tags = F.array_distinct(F.transform(items, lambda t: F.lower(t)))
     exploded = scored.select(F.explode(tags).alias("hashtag"), "prediction")
     return _share(exploded.groupBy("hashtag"))
 
