@@ -175,3 +175,24 @@ def test_bounded_listing(spark, mid_dir):
     assert all(r.sentiment in ("0.0", "1.0") for r in rows)
     every = rs.list_valid_results(docs, 10 ** 6).count()
     assert every == len(valid_ids)
+
+
+def test_hot_body_and_hot_key(spark):
+    # Made-up store: one body is a third of all documents, stored every 20 s
+    # with a longer pause after every 50th copy; the rest are distinct.
+    hot = '{"tweet":"retry storm","sentiment":"1.0"}'
+    rows, t = [], 0
+    for i in range(600):
+        t += 90 if i % 50 == 0 else 20
+        rows.append((f"h{i:04d}", T0 + dt.timedelta(seconds=t), hot))
+    for i in range(1200):
+        rows.append((f"u{i:04d}", T0 + dt.timedelta(seconds=7 * i), f'{{"tweet":"post {i}","sentiment":"0.0"}}'))
+    df = spark.createDataFrame(rows, "doc_id string, inserted_at timestamp, body string").repartition(7)
+    kept = {r.doc_id for r in rs.drop_reinserts(df).collect()}
+    want = {f"u{i:04d}" for i in range(1200)} | {f"h{i:04d}" for i in range(0, 600, 50)}
+    assert kept == want
+
+    from postpulse.operators.merge import latest_per_key
+    keyed = spark.createDataFrame([(1 if i % 3 == 0 else i, i) for i in range(3000)], "k long, v long")
+    best = {r.k: r.v for r in latest_per_key(keyed.repartition(5), "k", [F.col("v")]).collect()}
+    assert best[1] == 2997 and len(best) == 2000
