@@ -5,7 +5,7 @@
 JOB is the name of a job function without its ``_job`` suffix (for example
 ``score_crawl_share`` or ``dashboard_sentiment_tally``); ``--list`` prints the
 names.  Without ``--out`` the first rows are shown; with it the result is
-written as Parquet to PATH.
+written as Parquet to PATH, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"postpulse-{args.job}", master=args.master)
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=80)
 

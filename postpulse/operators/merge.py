@@ -37,7 +37,8 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str,
                  partition: Column | None = None) -> DataFrame:
     """Merge ``updates`` into the Parquet table at ``path`` by ``key``.
 
-    New keys are inserted and a known key keeps whichever row is latest by
+    ``path`` must hold a table that only these merges write: replacing its
+    touched folders is what a merge does.  New keys are inserted and a known key keeps whichever row is latest by
     ``order``, so running the same merge twice changes nothing.
 
     The table is split into folders by ``partition``, an expression that must

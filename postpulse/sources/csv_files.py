@@ -57,7 +57,9 @@ def read_posts_csv(spark: SparkSession, path: str, columns: list[str],
 
 
 def write_csv(df: DataFrame, path: str, header: bool) -> None:
-    """Write every column as text with the round-trip quoting above."""
+    """Write every column as text with the round-trip quoting above.
+
+    ``path`` must not exist yet: nothing already there is replaced."""
     as_text = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-    (as_text.write.mode("overwrite").options(**CSV_OPTIONS)
+    (as_text.write.mode("errorifexists").options(**CSV_OPTIONS)
             .option("header", str(header).lower()).csv(path))

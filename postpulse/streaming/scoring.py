@@ -60,24 +60,28 @@ def running_counts(stored: DataFrame) -> DataFrame:
 
 def run_running_counts(stored: DataFrame, counts_path: str, checkpoint_path: str,
                        available_now: bool = False, interval: str = DEFAULT_INTERVAL):
-    """Keep running class counts in a small table, rewritten every micro-batch.
+    """Keep running class counts, published every micro-batch.
 
     The totals live in the query's checkpointed state, so a restart carries
-    on from the last committed counts.
+    on from the last committed counts.  Each micro-batch appends its totals
+    with its batch id to ``counts_path``; readers take the newest batch, so a
+    replayed batch writes the same numbers again and nothing is ever removed.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.unpivot([], ["positive", "negative"], "polarity", "n")
-              .coalesce(1).write.mode("overwrite").parquet(counts_path))
+              .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+              .coalesce(1).write.mode("append").parquet(counts_path))
 
     return for_each_batch(running_counts(stored), publish, checkpoint_path, output_mode="complete",
                           available_now=available_now, interval=interval)
 
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The two published counts; zero for both before the first batch."""
+    """The newest published counts; zero for both before the first batch."""
     names = spark.createDataFrame([("positive",), ("negative",)], "polarity string")
-    counts = read_if_exists(spark, counts_path, "polarity string, n bigint")
-    if counts is None:
+    log = read_if_exists(spark, counts_path, "polarity string, n bigint, batch_id bigint")
+    if log is None:
         return names.withColumn("n", F.lit(0).cast("bigint"))
-    return names.join(counts, "polarity", "left").select(
+    newest = log.groupBy("polarity").agg(F.max_by("n", "batch_id").alias("n"))
+    return names.join(newest, "polarity", "left").select(
         "polarity", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
