@@ -40,9 +40,10 @@ def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str = "linear_svc") -> str:
-    """Where the model fitted on ``data_dir`` is saved, in the shared folder."""
+    """Where this application saves the model fitted on ``data_dir``, in the
+    shared folder; each application writes only below its own id."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return path_in(shared_dir(spark), "models", tag, name)
+    return path_in(shared_dir(spark), "models", spark.sparkContext.applicationId, tag, name)
 
 
 def fitted_model(spark: SparkSession, data_dir: str, name: str = "linear_svc") -> FittedModel:
