@@ -196,3 +196,11 @@ def test_hot_body_and_hot_key(spark):
     keyed = spark.createDataFrame([(1 if i % 3 == 0 else i, i) for i in range(3000)], "k long, v long")
     best = {r.k: r.v for r in latest_per_key(keyed.repartition(5), "k", [F.col("v")]).collect()}
     assert best[1] == 2997 and len(best) == 2000
+
+
+def test_approx_share_sampled_path(spark, mid_dir, monkeypatch):
+    exact = store_jobs.approx_sentiment_share_job(spark, mid_dir).first().positive_pct
+    monkeypatch.setattr(store_jobs, "APPROX_EXACT_BELOW", 100)
+    monkeypatch.setattr(store_jobs, "APPROX_SAMPLE_TARGET", 1500)
+    est = store_jobs.approx_sentiment_share_job(spark, mid_dir).first().positive_pct
+    assert abs(est - exact) < 3.0
