@@ -117,3 +117,15 @@ def test_stream_late_arrivals_match_python(spark, mid_dir):
     got = {r.day: (r.n_deliveries, r.n_late, round(r.max_delay_hours, 6))
            for r in post_jobs.stream_late_arrivals_job(spark, mid_dir).collect()}
     assert got == {d: (a, b, round(c, 6)) for d, (a, b, c) in want.items()}
+
+
+def test_read_phrase_file(spark):
+    import os
+    import tempfile
+
+    from postpulse.sources.phrases import read_phrase_file
+    folder = tempfile.mkdtemp(prefix="postpulse-phrases-")
+    with open(os.path.join(folder, "phrases.txt"), "w", encoding="utf-8") as fh:
+        fh.write("#JabDay\nflu shot\n\n  #jabday  \nBooster\n")
+    got = {r.phrase: (r.terms, r.first_line) for r in read_phrase_file(spark, folder).collect()}
+    assert got == {"#jabday": (["#jabday"], 1), "flu shot": (["flu", "shot"], 2), "booster": (["booster"], 5)}
