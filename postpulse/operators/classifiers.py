@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.feature import IDF, SQLTransformer, StringIndexerModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, SQLTransformer, StringIndexerModel
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,13 +73,18 @@ def make_classifier(name: str):
 
 
 def feature_pipeline(vocabulary: list[str], text_col: str = "text",
-                     min_doc_freq: int = MIN_DOC_FREQ) -> list:
-    """Stages from cleaned text to the ``features`` vector (IDF still unfitted)."""
-    return [
-        tokenizer_stage(text_col, "words"),
-        count_vectorizer(vocabulary, "words", "cv"),
-        IDF(minDocFreq=min_doc_freq, inputCol="cv", outputCol="features"),
-    ]
+                     min_doc_freq: int = MIN_DOC_FREQ, idf: list[float] | None = None) -> list:
+    """Stages from cleaned text to the ``features`` vector.
+
+    With ``idf`` (one weight per vocabulary term, from the document counts
+    the vocabulary job already has) the weights are applied as a fixed
+    element-wise product and fitting needs no extra pass over the corpus;
+    without it an IDF estimator counts documents during the fit.
+    """
+    weighting = (ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="cv", outputCol="features")
+                 if idf is not None else
+                 IDF(minDocFreq=min_doc_freq, inputCol="cv", outputCol="features"))
+    return [tokenizer_stage(text_col, "words"), count_vectorizer(vocabulary, "words", "cv"), weighting]
 
 
 ROWS_PER_FIT_PARTITION = 1_000_000
@@ -100,10 +106,11 @@ def fit_partitions(train_df: DataFrame, n_rows: int | None = None) -> DataFrame:
 
 
 def train(train_df: DataFrame, vocabulary: list[str], classifier=None,
-          labels: tuple[str, ...] = TRAINING_LABELS, n_rows: int | None = None) -> PipelineModel:
+          labels: tuple[str, ...] = TRAINING_LABELS, n_rows: int | None = None,
+          idf: list[float] | None = None) -> PipelineModel:
     """Fit counts, IDF, label index and classifier on the training part."""
     classifier = classifier if classifier is not None else linear_svc()
-    stages = [*feature_pipeline(vocabulary), label_indexer(labels), classifier]
+    stages = [*feature_pipeline(vocabulary, idf=idf), label_indexer(labels), classifier]
     return Pipeline(stages=stages).fit(fit_partitions(train_df, n_rows))
 
 

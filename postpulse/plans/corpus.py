@@ -27,6 +27,7 @@ class PreparedCorpus:
     vocabulary: DataFrame      # term, term_index, total_count, doc_count
     terms: list[str]           # vocabulary in index order
     n_train: int
+    idf: list[float]           # inverse document frequency per term, in index order
 
     def part(self, name: str) -> DataFrame:
         return self.corpus.filter(F.col("part") == name)
@@ -49,7 +50,10 @@ def prepared_corpus(spark: SparkSession, data_dir: str) -> PreparedCorpus:
         corpus = labelled_corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
         train = corpus.filter(F.col("part") == "train")
         vocabulary = fx.fit_vocabulary(train)
-        terms = fx.vocabulary_list(vocabulary)
         n_train = train.count()
-        _PREPARED[key] = PreparedCorpus(corpus, vocabulary, terms, n_train)
+        # At most the vocabulary size reaches the driver: terms and weights.
+        weights = fx.idf_weights(vocabulary, n_train).join(vocabulary.select("term", "term_index"), "term")
+        rows = weights.orderBy("term_index").select("term", "idf").collect()
+        terms, idf = [r.term for r in rows], [r.idf for r in rows]
+        _PREPARED[key] = PreparedCorpus(corpus, vocabulary, terms, n_train, idf)
     return _PREPARED[key]

@@ -52,7 +52,7 @@ def fitted_model(spark: SparkSession, data_dir: str, name: str = "linear_svc") -
     if key not in _FITTED:
         prepared = prepared_corpus(spark, data_dir)
         model = clf.train(prepared.part("train"), prepared.terms, clf.make_classifier(name),
-                          n_rows=prepared.n_train)
+                          n_rows=prepared.n_train, idf=prepared.idf)
         _FITTED[key] = FittedModel(name, model)
     return _FITTED[key]
 

@@ -143,7 +143,8 @@ def test_seeded_forest_is_repeatable(spark, mid_dir):
     prepared = prepared_corpus(spark, mid_dir)
     runs = []
     for _ in range(2):
-        model = clf.train(prepared.part("train"), prepared.terms, clf.random_forest(), n_rows=prepared.n_train)
+        model = clf.train(prepared.part("train"), prepared.terms, clf.random_forest(),
+                          n_rows=prepared.n_train, idf=prepared.idf)
         runs.append(sorted(clf.score(prepared.part("validation"), model, keep=["post_id"]).collect()))
     assert runs[0] == runs[1]
 
@@ -172,3 +173,12 @@ def test_models_beat_the_majority_share_at_scale(spark):
     assert summary.accuracy_pct > share_of_ones
     lr = model_jobs.fit_logistic_regression_job(spark, big)
     assert 100.0 * lr.filter("label = prediction").count() / n > share_of_ones
+
+
+
+def test_fixed_weights_equal_fitted_idf(spark, mid_dir):
+    from postpulse.plans.corpus import prepared_corpus
+    prepared = prepared_corpus(spark, mid_dir)
+    fitted = clf.train(prepared.part("train"), prepared.terms, clf.linear_svc(max_iter=5), n_rows=prepared.n_train)
+    idf_stage = fitted.stages[2]
+    assert [round(x, 12) for x in idf_stage.idf.toArray()] == [round(x, 12) for x in prepared.idf]
