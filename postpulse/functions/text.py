@@ -44,7 +44,7 @@ REPLACEMENT_CHARACTER = "\ufffd"
 
 # A character reference at the start of a piece: a name, '#' and decimal
 # digits, or '#x' and hex digits, then ';'.  Group 1 is what lies between.
-_REFERENCE = r"^&([A-Za-z][A-Za-z0-9]*|#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6});"
+_REFERENCE = r"^&([A-Za-z][A-Za-z0-9]*|#[0-9]+|#[xX][0-9A-Fa-f]+);"
 # Looked up first: a literal map is searched in key order.
 _COMMON_NAMES = ("amp", "quot", "lt", "gt", "nbsp", "apos")
 
@@ -106,12 +106,14 @@ def _let(value: Column, body) -> Column:
 
 def _reference_text(ref: Column, entities: Column) -> Column:
     """The text a reference stands for (``ref`` without '&' and ';'), or null."""
-    hex_digits = F.substring(ref, 3, 6)
-    dec_digits = F.substring(ref, 2, 7)
+    def number(start: int, most: int, value) -> Column:
+        digits = F.ltrim(F.substring(ref, start, 1 << 30), F.lit("0"))
+        return F.when(F.length(digits) <= most, value(digits)).otherwise(0)
+
     return (F.when(ref == "", F.lit(None).cast("string"))
              .when(F.startswith(ref, F.lit("#x")) | F.startswith(ref, F.lit("#X")),
-                   _code_point_text(F.conv(hex_digits, 16, 10).cast("int")))
-             .when(F.startswith(ref, F.lit("#")), _code_point_text(dec_digits.cast("int")))
+                   _code_point_text(F.coalesce(number(3, 6, lambda d: F.conv(d, 16, 10).try_cast("int")), F.lit(0))))
+             .when(F.startswith(ref, F.lit("#")), _code_point_text(F.coalesce(number(2, 7, lambda d: d.try_cast("int")), F.lit(0))))
              .otherwise(F.try_element_at(entities, ref)))
 
 

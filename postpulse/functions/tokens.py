@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The model splits lower-cased text at each single white-space character
 # (space, tab, line feed, carriage return, form feed, vertical tab).
 SPLIT_PATTERN = r"[ \t\n\x0B\f\r]"
-TRAILING_WHITESPACE_PATTERN = r"[ \t\n\x0B\f\r]+$"
+TRAILING_WHITESPACE_PATTERN = r"[ \t\n\x0B\f\r]+\z"
 
 # Keyword matching reads whole tokens: an optional '#' or '@', then letters,
 # digits and underscores.

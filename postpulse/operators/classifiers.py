@@ -91,15 +91,14 @@ ROWS_PER_FIT_PARTITION = 1_000_000
 
 
 def fit_partitions(train_df: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Size the training input to about a million posts per partition.
+    """Size the training input to the cluster's cores or a million posts per partition.
 
     Every solver iteration is one distributed aggregation over the training
     partitions, so many near-empty partitions only add scheduling and a
-    deeper reduction per iteration.  Large inputs keep their partitions
-    (coalesce never adds any and moves no data between executors).
+    deeper reduction per iteration; fewer than there are cores would leave some idle.
     """
     n_rows = train_df.count() if n_rows is None else n_rows
-    wanted = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
+    wanted = max(train_df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_FIT_PARTITION))
     if wanted < train_df.rdd.getNumPartitions():
         return train_df.coalesce(wanted)
     return train_df

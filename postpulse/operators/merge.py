@@ -7,10 +7,11 @@ sending every copy to one task.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.sources.store import read_if_exists
+
 
 def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` values."""
@@ -23,15 +24,6 @@ BUCKET_COLUMN = "part_key"
 DEFAULT_BUCKETS = 64
 
 
-def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str,
                  order: list[Column], buckets: int = DEFAULT_BUCKETS,
                  partition: Column | None = None) -> DataFrame:

@@ -6,14 +6,16 @@ lower-cased).  A bare phrase term matches the token itself and its ``#`` and
 of the phrase's terms are present, in any order.  An empty phrase list keeps
 every post.
 
-A tracked-phrase list is small and typed by an operator, so up to
-:data:`MAX_LITERAL_PHRASES` phrases are compiled into one JVM expression and
-no join is needed.  A longer list falls back to a token join, which scales
-with the list instead of the plan.
+A tracked-phrase list is typed by an operator and usually short, so it becomes one
+literal of the plan and no join is needed; a stream always matches this way.  Batch
+jobs with more than :data:`MAX_LITERAL_PHRASES` phrases join tokens instead, which
+gives the same matches and is faster for long lists.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +41,12 @@ def term_forms(term: str) -> list[str]:
     return [term, f"#{term}", f"@{term}"]
 
 
-def phrase_specs(phrases: DataFrame, limit: int = MAX_LITERAL_PHRASES) -> list[tuple[str, list[str]]] | None:
+def phrase_specs(phrases: DataFrame, limit: int | None = MAX_LITERAL_PHRASES,
+                 ) -> list[tuple[str, list[str]]] | None:
     """The phrases and their terms, or None when there are more than ``limit``."""
-    rows = phrases.select("phrase", "terms").limit(limit + 1).collect()
-    if len(rows) > limit:
+    listed = phrases.select("phrase", "terms")
+    rows = (listed if limit is None else listed.limit(limit + 1)).collect()
+    if limit is not None and len(rows) > limit:
         return None
     return [(r.phrase, list(r.terms)) for r in rows]
 
@@ -56,11 +60,10 @@ def matched_phrases_literal(text: Column, specs: list[tuple[str, list[str]]]) ->
     """
     if not specs:
         return F.array().cast("array<string>")
-    table = F.array(*[
-        F.struct(F.lit(phrase).alias("phrase"),
-                 F.array(*[F.array(*[F.lit(f) for f in term_forms(t)]) for t in terms]).alias("terms"))
-        for phrase, terms in specs
-    ])
+    table = F.from_json(
+        F.lit(json.dumps([{"phrase": phrase, "terms": [term_forms(t) for t in terms]}
+                          for phrase, terms in specs])),
+        "array<struct<phrase: string, terms: array<array<string>>>>")
 
     def hits(tokens: Column) -> Column:
         found = F.filter(table, lambda s: F.forall(s["terms"], lambda forms: F.arrays_overlap(tokens, forms)))
@@ -81,7 +84,7 @@ def with_matched_phrases(df: DataFrame, phrases: DataFrame, text_col: str = "tex
 
 def _with_matched_phrases_join(df: DataFrame, phrases: DataFrame, text_col: str,
                                out_col: str) -> DataFrame:
-    """Join-based matching for phrase lists too long to compile."""
+    """Match by joining tokens; rows are told apart by a digest of their text."""
     forms = phrases.select("phrase", F.posexplode("terms").alias("term_pos", "term"))
     n_terms = phrases.select("phrase", F.size("terms").alias("n_terms"))
     form_table = forms.select(
@@ -90,8 +93,9 @@ def _with_matched_phrases_join(df: DataFrame, phrases: DataFrame, text_col: str,
                          F.array("term"))
                   .otherwise(F.array("term", F.concat(F.lit("#"), "term"), F.concat(F.lit("@"), "term"))))
         .alias("token"))
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    tokens = keyed.select("_row", F.explode(F.array_distinct(keyword_tokens(F.col(text_col)))).alias("token"))
+    keyed = df.withColumn("_row", F.sha2(F.col(text_col), 256))
+    texts = keyed.groupBy("_row").agg(F.first(text_col).alias("_text"))
+    tokens = texts.select("_row", F.explode(F.array_distinct(keyword_tokens(F.col("_text")))).alias("token"))
     hits = (tokens.join(form_table, "token")
                   .groupBy("_row", "phrase").agg(F.count_distinct("term_pos").alias("n_hit"))
                   .join(n_terms, "phrase")
@@ -102,19 +106,6 @@ def _with_matched_phrases_join(df: DataFrame, phrases: DataFrame, text_col: str,
                  .drop("_row"))
 
 
-def keyword_match(phrases: DataFrame, text_col: str = "text") -> Column:
-    """Predicate: the row matches a phrase, or there are no phrases.
-
-    For phrase lists short enough to compile; use :func:`filter_keywords` or
-    :func:`with_matched_phrases` for any length."""
-    specs = phrase_specs(phrases)
-    if specs is not None:
-        if not specs:
-            return F.lit(True)
-        return F.size(matched_phrases_literal(F.col(text_col), specs)) > 0
-    raise ValueError("too many phrases for a predicate; use with_matched_phrases")
-
-
 def filter_keywords(df: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
     """Keep rows whose raw text matches at least one tracked phrase."""
     specs = phrase_specs(phrases)

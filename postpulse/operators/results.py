@@ -16,7 +16,6 @@ from pyspark.sql.window import Window
 POSITIVE = "1.0"
 NEGATIVE = "0.0"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-DIRECT_SORT_FACTOR = 100
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -106,34 +105,19 @@ def split_by_polarity(docs: DataFrame) -> DataFrame:
         F.when(number == 1.0, F.lit("positive")).otherwise(F.lit("negative")).alias("polarity"))
 
 
-def positive_set(docs: DataFrame) -> DataFrame:
-    return split_by_polarity(docs).filter(F.col("polarity") == "positive")
-
-
-def negative_set(docs: DataFrame) -> DataFrame:
-    return split_by_polarity(docs).filter(F.col("polarity") == "negative")
-
-
 def read_strict(docs: DataFrame) -> DataFrame:
-    """text and sentiment of every document, failing on an unreadable one.
+    """text and sentiment of every document; raises if one is unreadable.
 
     A document is readable when both ``tweet`` and ``sentiment`` are non-null
-    strings.  The check sits inside the output columns, so the job cannot
-    skip it: the first unreadable document stops the job with its doc_id.
+    strings.  The store is searched for an unreadable one first, so a caller that only
+    counts or previews rows cannot miss it.
     """
     parsed = parse_documents(docs)
-    readable = F.col("is_object") & F.col("tweet").isNotNull() & F.col("sentiment").isNotNull()
-    error = F.raise_error(F.concat(F.lit("unreadable result document "), F.col("doc_id"),
-                                   F.lit(": tweet and sentiment must both be strings")))
-    return parsed.select(
-        F.when(readable, F.col("tweet")).otherwise(error).alias("text"),
-        F.when(readable, F.col("sentiment")).otherwise(error).alias("sentiment"),
-    )
-
-
-def to_json_lines(valid: DataFrame) -> DataFrame:
-    """One JSON object text per valid document with keys tweet and sentiment."""
-    return valid.select(F.to_json(F.struct(F.col("text").alias("tweet"), "sentiment")).alias("json"))
+    readable = F.coalesce(F.col("is_object") & F.col("tweet").isNotNull() & F.col("sentiment").isNotNull(),
+                          F.lit(False))
+    if bad := parsed.where(~readable).select("doc_id").first():
+        raise ValueError(f"unreadable result document {bad.doc_id}: tweet and sentiment must both be strings")
+    return parsed.select(F.col("tweet").alias("text"), "sentiment")
 
 
 def list_results(valid: DataFrame, limit: int = 10000) -> DataFrame:
@@ -164,9 +148,7 @@ def recent_cutoff(docs: DataFrame, at_least: int, unit: str = "hour"):
 
 def _recent_valid(docs: DataFrame, limit: int) -> DataFrame:
     """Valid documents of the newest hours holding at least ``limit`` valid ones
-    (all valid documents when the store is small or has fewer)."""
-    if docs.count() <= DIRECT_SORT_FACTOR * limit:
-        return valid_results(docs)
+    (all valid documents when the store has fewer)."""
     need = limit
     while True:
         cut = recent_cutoff(docs, need)
@@ -184,8 +166,6 @@ def latest_valid_results(docs: DataFrame, limit: int = 10000) -> DataFrame:
     store is first cut to the newest hours that hold enough documents (the
     filter on ``inserted_at`` reaches the Parquet scan); if fewer than
     ``limit`` of them are valid the cut is widened, so the answer is exact.
-    A store of at most ``100 * limit`` documents is sorted directly; its
-    per-task top ``limit`` rows are few enough to merge in one task.
     """
     return latest_results(_recent_valid(docs, limit), limit)
 

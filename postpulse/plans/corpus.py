@@ -43,6 +43,13 @@ def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         "post_id", "target", "text", "tokens", "part")
 
 
+def forget_corpus(spark: SparkSession, data_dir: str) -> None:
+    """Release the prepared corpus, so that the next job reads the table again."""
+    prepared = _PREPARED.pop((spark.sparkContext.applicationId, data_dir.rstrip("/")), None)
+    if prepared is not None:
+        prepared.corpus.unpersist()
+
+
 def prepared_corpus(spark: SparkSession, data_dir: str) -> PreparedCorpus:
     """The persisted corpus and its training vocabulary, built once."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))

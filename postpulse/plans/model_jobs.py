@@ -1,13 +1,15 @@
 """Training, evaluation and batch scoring jobs.
 
-A model is fitted once per session and data folder and shared by every job
-that needs it; the training job also saves it to the shared folder so that
-scoring jobs load it from there, as separate jobs on a cluster would.
+The training job always fits anew and saves the model as a new version in a lasting
+folder.  Scoring jobs load the newest version, whichever application saved it; only
+if there is none do they train one first.  Jobs that compare classifiers share
+the fitted ones within a session.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -19,9 +21,9 @@ from postpulse.operators.cleaning import clean, with_original
 from postpulse.operators.labelled import TRAINING_LABELS, write_quarantine
 from postpulse.operators.posts import to_store_records
 from postpulse.operators.reports import accuracy, confusion, sentiment_share
-from postpulse.plans.corpus import prepared_corpus
+from postpulse.plans.corpus import forget_corpus, prepared_corpus
 from postpulse.session import fresh_dir, path_in, shared_dir
-from postpulse.sources.store import append_results, read_store
+from postpulse.sources.store import append_results, read_if_exists, read_store
 from postpulse.sources.tables import read_table
 
 
@@ -29,7 +31,6 @@ from postpulse.sources.tables import read_table
 class FittedModel:
     name: str
     model: PipelineModel
-    path: str | None = None
 
 
 _FITTED: dict[tuple, FittedModel] = {}
@@ -39,11 +40,25 @@ def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
 
 
-def model_path(spark: SparkSession, data_dir: str, name: str = "linear_svc") -> str:
-    """Where this application saves the model fitted on ``data_dir``, in the
-    shared folder; each application writes only below its own id."""
+def models_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where models fitted on ``data_dir`` are kept unless a caller names a folder."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return path_in(shared_dir(spark), "models", spark.sparkContext.applicationId, tag, name)
+    return path_in(shared_dir(spark), "models", tag)
+
+
+def save_version(spark: SparkSession, model: PipelineModel, models: str) -> str:
+    """Save a model below ``models`` and list it as the newest; nothing is removed."""
+    path = path_in(models, uuid.uuid4().hex)
+    clf.save_model(model, path)
+    (spark.range(1).select(F.current_timestamp().alias("saved_at"), F.lit(path).alias("path"))
+     .write.mode("append").parquet(path_in(models, "versions")))
+    return path
+
+
+def newest_version(spark: SparkSession, models: str) -> str | None:
+    """The folder of the model saved last, or None."""
+    versions = read_if_exists(spark, path_in(models, "versions"), "saved_at timestamp, path string")
+    return None if versions is None else versions.agg(F.max_by("path", "saved_at")).first()[0]
 
 
 def fitted_model(spark: SparkSession, data_dir: str, name: str = "linear_svc") -> FittedModel:
@@ -57,14 +72,18 @@ def fitted_model(spark: SparkSession, data_dir: str, name: str = "linear_svc") -
     return _FITTED[key]
 
 
-def saved_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Fit (once) and save the sentiment model; return the folder it is in."""
-    fitted = fitted_model(spark, data_dir, "linear_svc")
-    if fitted.path is None:
-        path = model_path(spark, data_dir)
-        clf.save_model(fitted.model, path)
-        fitted.path = path
-    return fitted.path
+def train_new_version(spark: SparkSession, data_dir: str, models: str | None = None) -> str:
+    """Fit the sentiment model on the corpus as it is now and save it."""
+    forget_corpus(spark, data_dir)
+    for name in clf.CLASSIFIER_NAMES:
+        _FITTED.pop(_key(spark, data_dir, name), None)
+    return save_version(spark, fitted_model(spark, data_dir).model, models or models_folder(spark, data_dir))
+
+
+def saved_model_path(spark: SparkSession, data_dir: str, models: str | None = None) -> str:
+    """The newest saved model; trained now if none was saved yet."""
+    return (newest_version(spark, models or models_folder(spark, data_dir))
+            or train_new_version(spark, data_dir, models))
 
 
 def validation_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,11 +93,16 @@ def validation_predictions(spark: SparkSession, data_dir: str, name: str) -> Dat
     return clf.score(prepared.part("validation"), model, keep=["post_id", "label"])
 
 
-def train_sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine unusable rows, fit the linear SVM, save it, report accuracy."""
+def train_sentiment_model_job(spark: SparkSession, data_dir: str, models: str | None = None,
+                              quarantine: str | None = None) -> DataFrame:
+    """Quarantine unusable rows, fit the linear SVM, save it, report accuracy.
+
+    ``models`` is the folder that scoring jobs load from and ``quarantine`` a new one for
+    rejected rows; both lie in the shared folder by default.
+    """
     raw = read_table(spark, data_dir, "training_posts")
-    write_quarantine(raw, fresh_dir(spark, "quarantine/training_posts"), TRAINING_LABELS)
-    saved_model_path(spark, data_dir)
+    write_quarantine(raw, quarantine or fresh_dir(spark, "quarantine/training_posts"), TRAINING_LABELS)
+    train_new_version(spark, data_dir, models)
     prepared = prepared_corpus(spark, data_dir)
     scored = validation_predictions(spark, data_dir, "linear_svc")
     n_train = F.lit(prepared.n_train).cast("bigint").alias("n_train")
@@ -134,15 +158,15 @@ def cleaned_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(with_original(crawl))
 
 
-def score_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_posts_job(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Every cleaned crawled post with the saved model's margin and prediction."""
-    model = clf.load_model(saved_model_path(spark, data_dir))
+    model = clf.load_model(saved_model_path(spark, data_dir, models))
     return clf.score(cleaned_crawl(spark, data_dir), model, keep=["id", "orig_text", "text"])
 
 
-def score_crawl_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_crawl_share_job(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Positive and negative counts and shares of the scored crawl, one pass."""
-    return sentiment_share(score_posts_job(spark, data_dir))
+    return sentiment_share(score_posts_job(spark, data_dir, models))
 
 
 def model_save_load_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +189,12 @@ def model_save_load_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFra
                     F.count_if(same).cast("bigint").alias("n_same"))
 
 
-def backfill_store_from_crawl_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the crawl in batch and append each result to a result store."""
-    store = fresh_dir(spark, "store/results")
+def backfill_store_from_crawl_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Score the crawl in batch and append each result to a result store.
+
+    ``store`` may be one that the scoring stream fills; by default it is a new one.
+    """
+    store = store or fresh_dir(spark, "store/results")
     records = to_store_records(score_posts_job(spark, data_dir), id_col="id")
     append_results(records, store)
     return read_store(spark, store)

@@ -1,7 +1,10 @@
-"""The append-only result table that scoring jobs write and reports read."""
+"""The append-only result store that streams and batch jobs write and reports read."""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,14 +17,37 @@ STORE_SCHEMA = T.StructType([
 ])
 
 
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+STREAM, BATCH = "stream", "batch"
+
+
+def writer_path(path: str, writer: str) -> str:
+    """The part of a store that ``writer`` fills.
+
+    A stream keeps a log of its committed files and readers of its folder follow that
+    log, so files that a batch job put beside them would be ignored.
+    """
+    return f"{path.rstrip('/')}/{writer}"
+
+
 def append_results(records: DataFrame, path: str) -> None:
     """Append stored records; the store has no key, so a rerun appends again."""
-    records.select([f.name for f in STORE_SCHEMA.fields]).write.mode("append").parquet(path)
+    records.select([f.name for f in STORE_SCHEMA.fields]).write.mode("append").parquet(writer_path(path, BATCH))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store's committed rows (a streaming sink's log is honoured)."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+    """The committed rows of all writers; empty if none has written yet."""
+    parts = [read_if_exists(spark, writer_path(path, writer), STORE_SCHEMA) for writer in (STREAM, BATCH)]
+    return reduce(DataFrame.union, [p for p in parts if p is not None], spark.createDataFrame([], STORE_SCHEMA))
 
 
 EXPORT_SCHEMA = T.StructType([

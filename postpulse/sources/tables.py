@@ -81,15 +81,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+    """Spread a scan that would leave most of the cluster's cores idle.
 
     A single small file (one row group) is read by one task, which would then
     clean, tokenize and score alone.  Such a scan is redistributed round-robin
-    over the default parallelism; a large table already has that many splits
-    and is left as it is, so no shuffle is added at scale.
+    over the default parallelism.  A table with splits for a quarter of the cores is
+    left as it is, since shuffling it would cost more than it gains.  Only the
+    placement of rows changes, never a result.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 4 * df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

@@ -1,16 +1,10 @@
-"""Drop redelivered copies from the post stream with bounded state.
-
-Copies of a post are redelivered within an hour of the first delivery.  The
-stream is grouped by post id and one-hour arrival window; each group holds
-the first delivery's fields and the delivery count, and Spark drops it once
-the watermark passes the window's end, so state follows the arrival rate, not
-the stream's history.  A post whose copies straddle two windows has two
-groups, which the current view adds up.
-
-Groups are emitted in update mode, every micro-batch, and appended to a log
-table by a checkpointed ``foreachBatch``.  The current view keeps, per post
-and window, the largest count seen, then adds up the windows and keeps the
-earliest delivery, so a batch replayed after a failure changes nothing.
+"""Drop redelivered copies from the post stream without keeping state.
+
+Every micro-batch appends one row per post it delivers to a log: the first
+delivery in the batch and how many there were.  The current view adds up the
+batches and keeps the earliest delivery, however late a copy arrives and in whatever
+order files are read.  A batch replayed after a failure logs the same rows under the
+same batch id, which count once.
 """
 
 from __future__ import annotations
@@ -18,35 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators.merge import latest_per_key, read_if_exists
+from postpulse.sources.store import read_if_exists
 from postpulse.streaming.sources import DEFAULT_INTERVAL, for_each_batch
 
-REDELIVERY_WINDOW = "1 hour"
-LOG_SCHEMA = ("post_id long, session_start timestamp, received_at timestamp, user_name string, "
-              "lang string, text string, n_deliveries long, batch_id long")
+LOG_SCHEMA = ("post_id long, received_at timestamp, user_name string, lang string, text string, "
+              "n_deliveries long, batch_id long")
+
+
+def _first(*columns: str):
+    return F.min(F.struct(*columns)).alias("f")
 
 
-def dedupe_updates(posts: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """A stream of per-post, per-window updates: first delivery and deliveries so far."""
-    first = F.min_by(F.struct("received_at", "user_name", "lang", "text"),
-                     F.struct("received_at", "user_name", "lang", "text"))
-    return (posts.select("post_id", "received_at", "user_name", "lang", "text")
-                 .withWatermark("received_at", window)
-                 .groupBy("post_id", F.window("received_at", window).alias("session"))
-                 .agg(first.alias("first"), F.count(F.lit(1)).alias("n_deliveries"))
-                 .select("post_id", F.col("session.start").alias("session_start"),
-                         "first.received_at", "first.user_name", "first.lang", "first.text",
-                         "n_deliveries"))
+def batch_deliveries(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Per post of a micro-batch: its first delivery and the number of deliveries."""
+    return (batch.groupBy("post_id")
+                 .agg(_first("received_at", "user_name", "lang", "text"), F.count(F.lit(1)).alias("n_deliveries"))
+                 .select("post_id", "f.*", "n_deliveries", F.lit(batch_id).cast("long").alias("batch_id")))
 
 
 def run_dedupe(posts: DataFrame, log_path: str, checkpoint_path: str,
                available_now: bool = False, interval: str = DEFAULT_INTERVAL):
-    """Start the de-duplicating stream; group updates are appended to ``log_path``."""
+    """Start the de-duplicating stream; each micro-batch is appended to ``log_path``."""
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
+        batch_deliveries(batch, batch_id).write.mode("append").parquet(log_path)
 
-    return for_each_batch(dedupe_updates(posts), append, checkpoint_path, output_mode="update",
-                          available_now=available_now, interval=interval)
+    return for_each_batch(posts, append, checkpoint_path, available_now=available_now, interval=interval)
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -57,10 +47,7 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 def current_posts(log: DataFrame) -> DataFrame:
     """One row per post: its first delivery and the number of deliveries."""
-    log = log.withColumn("session_key", F.concat_ws(":", F.col("post_id").cast("string"),
-                                                    F.col("session_start").cast("string")))
-    sessions = latest_per_key(log.drop("batch_id"), "session_key", [F.col("n_deliveries")])
-    first = F.min_by(F.struct("received_at", "user_name", "lang", "text"), F.col("received_at"))
-    return (sessions.groupBy("post_id")
-                    .agg(first.alias("f"), F.sum("n_deliveries").cast("bigint").alias("n_deliveries"))
-                    .select("post_id", "f.received_at", "f.user_name", "f.lang", "f.text", "n_deliveries"))
+    fields = ("received_at", "user_name", "lang", "text")
+    batches = log.groupBy("post_id", "batch_id").agg(_first(*fields), F.max("n_deliveries").alias("n"))
+    return (batches.groupBy("post_id").agg(F.min("f").alias("f"), F.sum("n").cast("bigint").alias("n_deliveries"))
+                   .select("post_id", "f.received_at", "f.user_name", "f.lang", "f.text", "n_deliveries"))

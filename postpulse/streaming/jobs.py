@@ -3,7 +3,8 @@
 The post table is replayed as a file stream and each job runs with an
 available-now trigger: it processes everything there is, commits, and stops.
 The same functions with ``available_now=False`` run every ten seconds until
-stopped.  Tables and checkpoints go to fresh folders under the shared folder.
+stopped.  Tables and checkpoints go to ``run_dir``, by default a new folder
+under the shared one; a job given the folder of an earlier run goes on where that ended.
 """
 
 from __future__ import annotations
@@ -34,9 +35,10 @@ def land_stream(spark: SparkSession, stream: DataFrame, run_dir: str) -> DataFra
     return spark.read.schema(STREAM_POSTS_SCHEMA).parquet(table)
 
 
-def ingest_post_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_post_stream_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land the raw post stream unchanged, with a checkpoint."""
-    return land_stream(spark, post_stream(spark, data_dir), fresh_dir(spark, "landing/stream_posts"))
+    return land_stream(spark, post_stream(spark, data_dir),
+                       run_dir or fresh_dir(spark, "landing/stream_posts"))
 
 
 def score_to_store(spark: SparkSession, data_dir: str, run_dir: str) -> str:
@@ -49,15 +51,16 @@ def score_to_store(spark: SparkSession, data_dir: str, run_dir: str) -> str:
     return store
 
 
-def stream_score_to_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_to_store_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Score English keyword-matching posts as a stream and append them to a store."""
-    store = score_to_store(spark, data_dir, fresh_dir(spark, "store/stream"))
+    store = score_to_store(spark, data_dir, run_dir or fresh_dir(spark, "store/stream"))
     return read_store(spark, store)
 
 
-def stream_sentiment_running_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_running_counts_job(spark: SparkSession, data_dir: str,
+                                        run_dir: str | None = None) -> DataFrame:
     """Running positive and negative counts of the scored stream."""
-    run_dir = fresh_dir(spark, "store/stream_counts")
+    run_dir = run_dir or fresh_dir(spark, "store/stream_counts")
     store = score_to_store(spark, data_dir, run_dir)
     counts = path_in(run_dir, "counts")
     run_to_end(sc.run_running_counts(sc.read_store_stream(spark, store), counts,
@@ -75,9 +78,9 @@ def sentiment_by_keyword_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.lit(100.0) * F.col("n_positive"), F.col("n_rows")).alias("positive_pct"))
 
 
-def dedupe_stream_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_stream_posts_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each post once, at its first arrival, with its number of deliveries."""
-    run_dir = fresh_dir(spark, "dedupe/stream_posts")
+    run_dir = run_dir or fresh_dir(spark, "dedupe/stream_posts")
     log = path_in(run_dir, "log")
     run_to_end(dd.run_dedupe(post_stream(spark, data_dir), log, path_in(run_dir, "checkpoint"),
                              available_now=True))

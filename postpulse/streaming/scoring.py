@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from postpulse.operators import classifiers as clf
 from postpulse.operators import posts as ps
 from postpulse.operators.cleaning import clean, with_original
-from postpulse.operators.merge import read_if_exists
 from postpulse.operators.results import NEGATIVE, POSITIVE
-from postpulse.sources.store import STORE_SCHEMA
+from postpulse.sources.store import STORE_SCHEMA, STREAM, read_if_exists, writer_path
 from postpulse.streaming.sources import DEFAULT_INTERVAL, append_to_table, for_each_batch
 
 
@@ -26,9 +25,7 @@ def score_stream(posts: DataFrame, model: PipelineModel, phrases: DataFrame) ->
     Keeps every delivery (redelivered copies included) and stores the
     original text with the prediction as "0.0" or "1.0" and the place's name.
     """
-    specs = ps.phrase_specs(phrases)
-    if specs is None:
-        raise ValueError(f"a scoring stream matches at most {ps.MAX_LITERAL_PHRASES} phrases")
+    specs = ps.phrase_specs(phrases, limit=None)
     selected = ps.filter_language(posts)
     if specs:
         selected = selected.filter(F.size(ps.matched_phrases_literal(F.col("text"), specs)) > 0)
@@ -41,15 +38,15 @@ def score_stream(posts: DataFrame, model: PipelineModel, phrases: DataFrame) ->
 def run_score_stream(posts: DataFrame, model_path: str, phrases: DataFrame, store_path: str,
                      checkpoint_path: str, available_now: bool = False,
                      interval: str = DEFAULT_INTERVAL):
-    """Start the scoring stream into the store; returns the StreamingQuery."""
+    """Start the scoring stream into its part of the store; returns the StreamingQuery."""
     model = clf.load_model(model_path)
-    return append_to_table(score_stream(posts, model, phrases), store_path, checkpoint_path,
+    return append_to_table(score_stream(posts, model, phrases), writer_path(store_path, STREAM), checkpoint_path,
                            available_now=available_now, interval=interval)
 
 
 def read_store_stream(spark: SparkSession, store_path: str) -> DataFrame:
-    """The store's committed rows as a stream (each file read once)."""
-    return spark.readStream.schema(STORE_SCHEMA).parquet(store_path)
+    """The rows that the scoring stream has stored, as a stream (each file read once)."""
+    return spark.readStream.schema(STORE_SCHEMA).parquet(writer_path(store_path, STREAM))
 
 
 def running_counts(stored: DataFrame) -> DataFrame:

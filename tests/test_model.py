@@ -12,6 +12,7 @@ from postpulse.operators import classifiers as clf
 from postpulse.operators import features as fx
 from postpulse.operators.reports import accuracy, confusion, sentiment_share
 from postpulse.plans import model_jobs
+from postpulse.plans.corpus import prepared_corpus
 from postpulse.session import fresh_dir
 
 # Made-up labelled posts for the test: the positive label is the majority.
@@ -182,3 +183,27 @@ def test_fixed_weights_equal_fitted_idf(spark, mid_dir):
     fitted = clf.train(prepared.part("train"), prepared.terms, clf.linear_svc(max_iter=5), n_rows=prepared.n_train)
     idf_stage = fitted.stages[2]
     assert [round(x, 12) for x in idf_stage.idf.toArray()] == [round(x, 12) for x in prepared.idf]
+
+
+def test_scoring_loads_a_model_that_was_trained_before(spark, small_dir, monkeypatch):
+    models = fresh_dir(spark, "test/models")
+    model_jobs.train_sentiment_model_job(spark, small_dir, models=models).collect()
+    monkeypatch.setattr(model_jobs, "_FITTED", {})
+    monkeypatch.setattr(model_jobs.clf, "train", None)     # fitting again would fail
+    assert model_jobs.score_crawl_share_job(spark, small_dir, models=models).count() > 0
+
+
+def test_training_reads_a_grown_corpus(spark, small_dir):
+    folder = fresh_dir(spark, "test/grown")
+    posts = spark.read.parquet(f"{small_dir}/training_posts.parquet")
+    posts.limit(300).write.parquet(f"{folder}/training_posts.parquet")
+    before = model_jobs.train_sentiment_model_job(spark, folder).first()
+    posts.write.mode("append").parquet(f"{folder}/training_posts.parquet")
+    assert model_jobs.train_sentiment_model_job(spark, folder).first().n_train > before.n_train
+
+
+def test_boosted_trees_fit_and_predict(spark, small_dir):
+    prepared = prepared_corpus(spark, small_dir)
+    model = clf.train(prepared.part("train"), prepared.terms, clf.boosted_trees(max_iter=2), idf=prepared.idf)
+    predictions = clf.score(prepared.part("train"), model, keep=["post_id"])
+    assert {r.prediction for r in predictions.select("prediction").distinct().collect()} <= {0.0, 1.0}

@@ -12,7 +12,7 @@ from postpulse.functions.tokens import keyword_tokens
 from postpulse.operators import posts as ps
 from postpulse.plans import post_jobs
 from postpulse.sources.phrases import normalize_phrases
-from postpulse.sources.tables import STREAM_POSTS_SCHEMA
+from postpulse.sources.tables import STREAM_POSTS_SCHEMA, read_table
 from tests.oracle import assert_matches
 
 T0 = dt.datetime(2026, 1, 5, 12, 0, 0)
@@ -68,6 +68,16 @@ def test_join_matcher_equals_literal_matcher(spark, mid_dir):
     assert norm(literal) == norm(joined)
 
 
+def test_phrases_that_match_nothing_change_nothing(spark, small_dir):
+    posts = read_table(spark, small_dir, "stream_posts")
+    phrases = post_jobs.tracked_phrases(spark, small_dir)
+    unused = spark.range(6000).select(F.concat(F.lit("zzz"), "id").alias("phrase")).withColumn(
+        "terms", F.array("phrase"))
+    longer = phrases.select("phrase", "terms").union(unused)
+    want = sorted(r.text for r in ps.filter_keywords(posts, phrases).select("text").collect())
+    assert want and want == sorted(r.text for r in ps.filter_keywords(posts, longer).select("text").collect())
+
+
 def test_jobs_match_sql(spark, mid_dir, odd_dir):
     for d in (mid_dir, odd_dir):
         assert_matches(post_jobs.filter_language_job(spark, d), d, post_jobs.FILTER_LANGUAGE_SQL)

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from postpulse.operators import results as rs
@@ -68,8 +67,9 @@ def test_polarity_split_reads_numbers(docs):
 
 
 def test_strict_read_fails_and_names_document(spark, docs):
-    with pytest.raises(PySparkException, match="b1|b2|b3|b5|b6|b8"):
-        rs.read_strict(docs).collect()
+    for use in (lambda d: d.count(), lambda d: d.take(5), lambda d: d.collect()):
+        with pytest.raises(ValueError, match="b1|b2|b3|b5|b6|b8"):
+            use(rs.read_strict(docs))
     fine = rs.read_strict(docs.filter(F.col("doc_id").isin("a1", "a2", "b4")))
     assert sorted(r.sentiment for r in fine.collect()) == ["0.0", "1", "1.0"]
 
@@ -133,7 +133,6 @@ def test_latest_results_cut_is_exact(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/result_docs.parquet")
     want = rs.latest_results(rs.valid_results(docs), 3).collect()
     got = rs.latest_valid_results(docs, 3).collect()
-    assert docs.count() > rs.DIRECT_SORT_FACTOR * 3
     assert got == want
     assert rs.latest_valid_results(docs, 10 ** 6).count() == rs.valid_results(docs).count()
 

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 
 from postpulse.plans import model_jobs, post_jobs
 from postpulse.session import fresh_dir, path_in
-from postpulse.sources.store import read_store
+from postpulse.sources.store import STREAM, append_results, read_store, writer_path
 from postpulse.sources.tables import STREAM_POSTS_SCHEMA
 from postpulse.streaming import dedupe as dd
 from postpulse.streaming import jobs as sj
@@ -93,9 +93,11 @@ def test_running_counts_keep_state_across_restart(spark, mid_dir):
     counts, ck = path_in(run, "counts"), path_in(run, "counts_ck")
     src = path_in(split, "src")
     spark.read.parquet(path_in(split, "a")).write.mode("append").parquet(src)
-    run_to_end(sc.run_running_counts(sc.read_store_stream(spark, src), counts, ck, available_now=True))
+    run_to_end(sc.run_running_counts(spark.readStream.schema(rows.schema).parquet(src), counts, ck,
+                                     available_now=True))
     second.write.mode("append").parquet(src)
-    run_to_end(sc.run_running_counts(sc.read_store_stream(spark, src), counts, ck, available_now=True))
+    run_to_end(sc.run_running_counts(spark.readStream.schema(rows.schema).parquet(src), counts, ck,
+                                     available_now=True))
     got = {r.polarity: r.n for r in sc.read_counts(spark, counts).collect()}
     want = {"positive": rows.filter("sentiment = '1.0'").count(),
             "negative": rows.filter("sentiment = '0.0'").count()}
@@ -147,11 +149,11 @@ def test_failure_in_mid_batch_loses_and_repeats_nothing(spark, small_dir):
 
     def write_then_fail(batch, batch_id):
         # Half the batch reaches the log, then the batch fails.
-        batch.limit(batch.count() // 2).write.mode("append").parquet(log)
+        rows = dd.batch_deliveries(batch, batch_id)
+        rows.limit(rows.count() // 2).write.mode("append").parquet(log)
         raise RuntimeError("simulated failure after a partial write")
 
-    query = (dd.dedupe_updates(read_post_stream(spark, src)).writeStream
-             .foreachBatch(write_then_fail).outputMode("update")
+    query = (read_post_stream(spark, src).writeStream.foreachBatch(write_then_fail)
              .option("checkpointLocation", ck).trigger(availableNow=True).start())
     try:
         query.awaitTermination()
@@ -176,9 +178,33 @@ def test_scoring_stream_survives_restart(spark, small_dir):
     spark.read.parquet(parts[0]).write.mode("append").parquet(src)
     for _ in range(2):
         run_to_end(append_to_table(sc.score_stream(read_post_stream(spark, src), model, phrases),
-                                   store, ck, available_now=True))
+                                   writer_path(store, STREAM), ck, available_now=True))
     spark.read.parquet(parts[1]).write.mode("append").parquet(src)
     run_to_end(append_to_table(sc.score_stream(read_post_stream(spark, src), model, phrases),
-                               store, ck, available_now=True))
+                               writer_path(store, STREAM), ck, available_now=True))
     batch = sc.score_stream(posts, model, phrases)
     assert sorted(read_store(spark, store).collect()) == sorted(batch.collect())
+
+
+def test_stream_and_batch_share_a_store(spark, small_dir):
+    run = fresh_dir(spark, "test/shared_store")
+    store = sj.score_to_store(spark, small_dir, run)
+    streamed = read_store(spark, store).count()
+    # Made-up results that a batch job adds beside those of the stream.
+    append_results(spark.createDataFrame([(1, "jab", "1.0", None), (2, "flu", "0.0", None)],
+                                         read_store(spark, store).schema), store)
+    assert sj.score_to_store(spark, small_dir, run) == store
+    assert read_store(spark, store).count() == streamed + 2
+
+
+def test_dedupe_keeps_files_read_out_of_order(spark, small_dir):
+    posts = spark.read.schema(STREAM_POSTS_SCHEMA).parquet(f"{small_dir}/stream_posts.parquet")
+    src, run = fresh_dir(spark, "test/late_src"), fresh_dir(spark, "test/late_run")
+    middle = posts.agg(F.percentile_approx(F.unix_seconds("received_at"), 0.5)).first()[0]
+    for part in (F.unix_seconds("received_at") > middle, F.unix_seconds("received_at") <= middle):
+        posts.where(part).write.mode("append").parquet(src)
+        run_to_end(dd.run_dedupe(read_post_stream(spark, src), path_in(run, "log"), path_in(run, "ck"),
+                                 available_now=True))
+    got = dd.current_posts(dd.read_log(spark, path_in(run, "log")))
+    assert got.count() == posts.select("post_id").distinct().count()
+    assert got.agg(F.sum("n_deliveries")).first()[0] == posts.count()

@@ -100,7 +100,7 @@ def python_extract(s: str | None) -> str | None:
         s = re.sub(r"</?(?:p|div|li|ul|ol|table|tr|td|th|h[1-6]|blockquote|br)(?=[ \t\n\x0b\f\r/>])[^>]*>",
                    " ", s, flags=re.I)
         s = re.sub(r"<[/!]?[A-Za-z][^>]*>", "", s)
-        s = re.sub(r"&(#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);", _ref, s)
+        s = re.sub(r"&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);", _ref, s)
     return re.sub(_WS + "+", " ", s).strip(" ")
 
 
