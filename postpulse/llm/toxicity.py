@@ -23,7 +23,7 @@ from postpulse.llm.tables import in_fold, labelled_sample, read_documents
 from postpulse.llm.words import span_hashes, word_spans
 from postpulse.sources.tables import read_table
 
-SAMPLE_ROWS = 4000          # labelled documents that a fit reads at most
+SAMPLE_ROWS = 2500          # labelled documents that a fit reads at most
 BEGINNINGS = (4, 5, 6)      # bytes
 MIN_EVIDENCE = 20.0         # likelihood ratio statistic that ties a spelling to toxic documents
 STEPS = 200
