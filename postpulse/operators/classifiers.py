@@ -129,6 +129,14 @@ def score(df: DataFrame, model: PipelineModel, keep: list[str] | None = None) ->
     return out.select(*keep, *extra, F.col("prediction"))
 
 
+def term_weights(model: PipelineModel) -> tuple[list[float], float]:
+    """How much one occurrence of each term adds to a linear SVM's margin, in the
+    vocabulary's order, and the margin of a text without any known term."""
+    weighting = next(stage for stage in model.stages if isinstance(stage, ElementwiseProduct))
+    svm = model.stages[-1]
+    return (svm.coefficients.toArray() * weighting.getScalingVec().toArray()).tolist(), svm.intercept
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save every fitted stage, replacing an earlier model at ``path``."""
     model.write().overwrite().save(path)

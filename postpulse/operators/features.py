@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postpulse.functions.tokens import tokenize
+from postpulse.session import shared_dir
 
 VOCABULARY_SIZE = 262144
 MIN_DOC_FREQ = 5
@@ -44,6 +45,24 @@ def term_statistics(corpus: DataFrame, tokens_col: str = "tokens") -> DataFrame:
                        F.sum("m.doc").cast("bigint").alias("doc_count")))
 
 
+def first_terms(terms: DataFrame, n: int) -> DataFrame:
+    """The ``n`` alphabetically first rows of ``terms``, which must hold at least as many.
+
+    A plain sort with a limit brings ``n`` rows from every task into one.  Here the terms
+    are sorted into ranges, and only the range in which the cut falls is cut.
+    """
+    shared_dir(terms.sparkSession)  # names the checkpoint folder
+    ranges = (terms.repartitionByRange("term").withColumn("_range", F.spark_partition_id())
+                   .checkpoint())  # ranges are sampled, so a lost task must not draw new ones
+    before = 0
+    for part, size in sorted(ranges.groupBy("_range").count().collect()):
+        if before + size >= n:
+            break
+        before += size
+    cut = ranges.filter(F.col("_range") == part).orderBy("term").limit(n - before)
+    return ranges.filter(F.col("_range") < part).unionByName(cut).drop("_range")
+
+
 def top_terms(stats: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``k`` terms ranked first by ``total_count`` desc, then term asc.
 
@@ -68,9 +87,8 @@ def top_terms(stats: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:
         threshold, n_at, cum = cut
         n_above = cum - n_at
         above = stats.filter(F.col("total_count") > threshold)
-        ties = (stats.filter(F.col("total_count") == threshold)
-                     .orderBy("term").limit(int(k - n_above)))
-        kept = above.unionByName(ties)
+        ties = stats.filter(F.col("total_count") == threshold)
+        kept = above.unionByName(first_terms(ties, int(k - n_above)))
     rank = Window.orderBy(F.col("total_count").desc(), F.col("term").asc())
     ranked = kept.select(
         "term",
@@ -108,6 +126,13 @@ def explode_vector(df: DataFrame, vector_col: str, keep: list[str],
               .select(*keep, F.col("e.i").alias(index_col), F.col("e.v").alias(value_col)))
 
 
+def _count_indices(corpus: DataFrame, vocabulary: DataFrame, terms: list[str] | None,
+                   keep: tuple[str, ...], tokens_col: str) -> DataFrame:
+    terms = terms if terms is not None else vocabulary_list(vocabulary)
+    vectors = count_vectorizer(terms, tokens_col, "cv").transform(corpus)
+    return explode_vector(vectors, "cv", list(keep), value_col="tf")
+
+
 def count_terms(corpus: DataFrame, vocabulary: DataFrame, terms: list[str] | None = None,
                 keep: tuple[str, ...] = ("post_id", "target"), tokens_col: str = "tokens") -> DataFrame:
     """One row per corpus row and vocabulary term in it, with its count ``tf``.
@@ -117,27 +142,31 @@ def count_terms(corpus: DataFrame, vocabulary: DataFrame, terms: list[str] | Non
     vocabulary size, so the join is broadcast when it is small enough and
     shuffled otherwise (adaptive execution decides on the real size).
     """
-    terms = terms if terms is not None else vocabulary_list(vocabulary)
-    vectors = count_vectorizer(terms, tokens_col, "cv").transform(corpus)
-    entries = explode_vector(vectors, "cv", list(keep), value_col="tf_d")
-    return (entries.join(vocabulary.select("term_index", "term"), "term_index")
-                   .select(*keep, "term", F.col("tf_d").cast("bigint").alias("tf")))
+    counts = _count_indices(corpus, vocabulary, terms, keep, tokens_col)
+    return (counts.join(vocabulary.select("term_index", "term"), "term_index")
+                  .select(*keep, "term", F.col("tf").cast("bigint").alias("tf")))
 
 
 def idf_weights(vocabulary: DataFrame, n_docs: int | F.Column,
-                min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
-    """ln((N + 1) / (df + 1)) per term, or 0 when df < ``min_doc_freq``."""
+                min_doc_freq: int = MIN_DOC_FREQ, keep: tuple[str, ...] = ()) -> DataFrame:
+    """ln((N + 1) / (df + 1)) per term, or 0 when df < ``min_doc_freq``; ``keep`` names
+    further columns of the vocabulary to return."""
     n = n_docs if isinstance(n_docs, F.Column) else F.lit(n_docs)
     idf = F.when(F.col("doc_count") >= min_doc_freq,
                  F.log((n + 1).cast("double") / (F.col("doc_count") + 1).cast("double"))
                  ).otherwise(F.lit(0.0))
-    return vocabulary.select("term", "doc_count", idf.alias("idf"))
+    return vocabulary.select("term", "doc_count", idf.alias("idf"), *keep)
+
 
+def tf_idf(corpus: DataFrame, vocabulary: DataFrame, n_docs: int, terms: list[str] | None = None,
+           keep: tuple[str, ...] = ("post_id", "target"), tokens_col: str = "tokens") -> DataFrame:
+    """weight = tf * idf for each corpus row and vocabulary term in it; zero weights are kept.
 
-def tf_idf(counts: DataFrame, weights: DataFrame,
-           keep: tuple[str, ...] = ("post_id", "target")) -> DataFrame:
-    """weight = tf * idf for each count row; zero weights are kept."""
-    return (counts.join(weights.select("term", "idf"), "term")
+    Term and weight come from one join on the term's index.
+    """
+    counts = _count_indices(corpus, vocabulary, terms, keep, tokens_col)
+    weights = idf_weights(vocabulary, n_docs, keep=("term_index",))
+    return (counts.join(weights.select("term_index", "term", "idf"), "term_index")
                   .select(*keep, "term", (F.col("tf") * F.col("idf")).alias("weight")))
 
 

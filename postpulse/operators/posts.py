@@ -125,17 +125,23 @@ def place_json(place_col: str = "place") -> Column:
     return F.when(F.col(place_col).isNotNull(), F.to_json(F.col(place_col)))
 
 
-def place_label(place_col: str = "place") -> Column:
-    """The stored text form of a place, holding its full name."""
-    return F.when(F.col(place_col).isNotNull(),
-                  F.format_string("Place(name=%s)", F.col(f"{place_col}.full_name")))
-
-
 def flatten_posts(df: DataFrame) -> DataFrame:
     """post_id, the text unchanged and the place as JSON (null for none)."""
     return df.select("post_id", "text", place_json("place").alias("geo_location"))
 
 
+def missing_posts(due: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first delivery of each post in ``due`` whose ``post_id`` is not in ``stored``.
+
+    Posts are reduced to one row by partial aggregation before the join, so neither many
+    redeliveries nor many stored copies of one post end up in one task.
+    """
+    others = [c for c in due.columns if c not in ("post_id", "received_at")]
+    first = due.groupBy("post_id").agg(F.min(F.struct("received_at", *others)).alias("first"))
+    known = stored.select("post_id").where("post_id is not null").distinct()
+    return first.join(known, "post_id", "left_anti").select("post_id", "first.*")
+
+
 def to_store_records(scored: DataFrame, id_col: str = "post_id", orig_col: str = "orig_text",
                      geo: Column | None = None) -> DataFrame:
     """The stored form of a scored post: original text, prediction as text."""

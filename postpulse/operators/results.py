@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from postpulse.functions.text import clean_text, is_kept
+
 POSITIVE = "1.0"
 NEGATIVE = "0.0"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -31,6 +33,7 @@ def _typed_fields(v: Column) -> Column:
         tweet_type.alias("tweet_type"),
         sentiment_type.alias("sentiment_type"),
         F.when(tweet_type == "STRING", F.variant_get(v, "$.tweet", "string")).alias("tweet"),
+        F.when(_field_type(v, "title") == "STRING", F.variant_get(v, "$.title", "string")).alias("title"),
         F.try_variant_get(v, "$.sentiment", "string").alias("sentiment_text"),
         F.when(sentiment_type == "STRING", F.variant_get(v, "$.sentiment", "string")).alias("sentiment"),
         F.when(_field_type(v, "post_id").isin(*INTEGER_TYPES),
@@ -41,7 +44,7 @@ def _typed_fields(v: Column) -> Column:
 
 
 def parse_documents(df: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add typed fields of each body: ``is_object``, ``tweet``, ``sentiment``,
+    """Add typed fields of each body: ``is_object``, ``tweet``, ``title``, ``sentiment``,
     their JSON types, an integer ``doc_post_id`` and a string ``doc_geo``.
 
     Each body is parsed once: the parse is bound as a lambda variable and the
@@ -81,6 +84,37 @@ def quarantine(docs: DataFrame) -> DataFrame:
     return with_reason(docs).filter(F.col("reason").isNotNull()).select("doc_id", "reason")
 
 
+def _with_scorable_text(docs: DataFrame) -> DataFrame:
+    """Documents with their original text (``tweet``, else the misnamed ``title``), the
+    cleaned ``text`` and the ``reason`` why they cannot be scored, or null."""
+    parsed = parse_documents(docs.select("doc_id", "inserted_at", "body"))
+    found = parsed.withColumn("orig_text", F.coalesce("tweet", "title"))
+    # Cleaned in a one-element explode, so that a filter on the result does not clean again.
+    cleaned = found.select("*", F.explode(F.array(clean_text(F.col("orig_text")))).alias("text"))
+    return cleaned.withColumn("reason", F.when(~F.col("is_object"), "bad_json")
+                              .when(F.col("orig_text").isNull(), "missing_text")
+                              .when(~is_kept(F.col("text")), "no_words"))
+
+
+def scorable_results(docs: DataFrame) -> DataFrame:
+    """Every document that has a text to score, whatever its sentiment was."""
+    return _with_scorable_text(docs).where("reason is null").select(
+        "doc_id", "inserted_at", "orig_text", "text", F.col("sentiment").alias("old_sentiment"),
+        F.col("doc_post_id").alias("post_id"), F.col("doc_geo").alias("geo_location"))
+
+
+def quarantine_unscorable(docs: DataFrame) -> DataFrame:
+    """The documents that :func:`scorable_results` leaves out, with the reason."""
+    return _with_scorable_text(docs).where("reason is not null").select("doc_id", "inserted_at", "body", "reason")
+
+
+def to_documents(scored: DataFrame) -> DataFrame:
+    """Scored results as stored documents, beside the sentiment they had before."""
+    body = F.struct(F.col("orig_text").alias("tweet"), F.col("prediction").cast("string").alias("sentiment"),
+                    "post_id", "geo_location")
+    return scored.select("doc_id", "inserted_at", F.to_json(body).alias("body"), "old_sentiment")
+
+
 def sentiment_tally(valid: DataFrame) -> DataFrame:
     """Exactly two rows, positive and negative, with zero for an empty class."""
     counts = valid.agg(

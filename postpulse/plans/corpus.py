@@ -22,13 +22,19 @@ from postpulse.sources.tables import read_table
 
 
 @dataclass
-class PreparedCorpus:
-    corpus: DataFrame          # post_id, target, text (cleaned), tokens, part
+class Terms:
+    """What the features need to know about the rows a model is fitted on."""
+
     vocabulary: DataFrame      # term, term_index, total_count, doc_count
     terms: list[str]           # vocabulary in index order
     n_train: int
     idf: list[float]           # inverse document frequency per term, in index order
 
+
+@dataclass
+class PreparedCorpus(Terms):
+    corpus: DataFrame          # post_id, target, text (cleaned), tokens, part
+
     def part(self, name: str) -> DataFrame:
         return self.corpus.filter(F.col("part") == name)
 
@@ -36,31 +42,43 @@ class PreparedCorpus:
 _PREPARED: dict[tuple, PreparedCorpus] = {}
 
 
-def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """post_id, target, cleaned text, tokens and part of every usable row."""
-    raw = read_table(spark, data_dir, "training_posts").select("post_id", "target", "text")
+def split_corpus(raw: DataFrame) -> DataFrame:
+    """post_id, target, cleaned text, tokens and part of every usable row of ``raw``."""
     return split_dataset(fx.with_tokens(clean(prepare_labelled(raw)))).select(
         "post_id", "target", "text", "tokens", "part")
 
 
+def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's labelled posts, cleaned, split into tokens and parts."""
+    return split_corpus(read_table(spark, data_dir, "training_posts").select("post_id", "target", "text"))
+
+
+def learn_terms(train: DataFrame) -> Terms:
+    """The vocabulary of the rows a model is fitted on, and its weights."""
+    vocabulary = fx.fit_vocabulary(train)
+    n_train = train.count()
+    # At most the vocabulary size reaches the driver: terms and weights.
+    rows = fx.idf_weights(vocabulary, n_train, keep=("term_index",)).orderBy("term_index").collect()
+    return Terms(vocabulary, [r.term for r in rows], n_train, [r.idf for r in rows])
+
+
+def prepare(raw: DataFrame) -> PreparedCorpus:
+    """Clean and split labelled posts, keep them at hand and learn the training part's terms."""
+    corpus = split_corpus(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    return PreparedCorpus(**vars(learn_terms(corpus.filter(F.col("part") == "train"))), corpus=corpus)
+
+
 def forget_corpus(spark: SparkSession, data_dir: str) -> None:
     """Release the prepared corpus, so that the next job reads the table again."""
     prepared = _PREPARED.pop((spark.sparkContext.applicationId, data_dir.rstrip("/")), None)
     if prepared is not None:
         prepared.corpus.unpersist()
+        prepared.vocabulary.unpersist()
 
 
 def prepared_corpus(spark: SparkSession, data_dir: str) -> PreparedCorpus:
     """The persisted corpus and its training vocabulary, built once."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     if key not in _PREPARED:
-        corpus = labelled_corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-        train = corpus.filter(F.col("part") == "train")
-        vocabulary = fx.fit_vocabulary(train)
-        n_train = train.count()
-        # At most the vocabulary size reaches the driver: terms and weights.
-        weights = fx.idf_weights(vocabulary, n_train).join(vocabulary.select("term", "term_index"), "term")
-        rows = weights.orderBy("term_index").select("term", "idf").collect()
-        terms, idf = [r.term for r in rows], [r.idf for r in rows]
-        _PREPARED[key] = PreparedCorpus(corpus, vocabulary, terms, n_train, idf)
+        _PREPARED[key] = prepare(read_table(spark, data_dir, "training_posts").select("post_id", "target", "text"))
     return _PREPARED[key]

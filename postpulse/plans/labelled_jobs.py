@@ -65,8 +65,7 @@ def idf_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tf_idf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf * idf of every count row."""
     prepared = prepared_corpus(spark, data_dir)
-    counts = fx.count_terms(prepared.corpus, prepared.vocabulary, prepared.terms)
-    return fx.tf_idf(counts, fx.idf_weights(prepared.vocabulary, prepared.n_train))
+    return fx.tf_idf(prepared.corpus, prepared.vocabulary, prepared.n_train, prepared.terms)
 
 
 def approx_top_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:

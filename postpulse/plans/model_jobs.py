@@ -10,18 +10,23 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import classifiers as clf
 from postpulse.operators.cleaning import clean, with_original
-from postpulse.operators.labelled import TRAINING_LABELS, write_quarantine
-from postpulse.operators.posts import to_store_records
+from postpulse.operators.labelled import TRAINING_LABELS, split_bucket, write_quarantine
+from postpulse.operators.posts import missing_posts, place_json, to_store_records
 from postpulse.operators.reports import accuracy, confusion, sentiment_share
-from postpulse.plans.corpus import forget_corpus, prepared_corpus
+from postpulse.operators.results import quarantine_unscorable, scorable_results, to_documents, valid_results
+from postpulse.plans.corpus import forget_corpus, learn_terms, prepared_corpus
+from postpulse.plans.post_jobs import posts_to_score
 from postpulse.session import fresh_dir, path_in, shared_dir
 from postpulse.sources.store import append_results, read_if_exists, read_store
 from postpulse.sources.tables import read_table
@@ -46,10 +51,16 @@ def models_folder(spark: SparkSession, data_dir: str) -> str:
     return path_in(shared_dir(spark), "models", tag)
 
 
-def save_version(spark: SparkSession, model: PipelineModel, models: str) -> str:
-    """Save a model below ``models`` and list it as the newest; nothing is removed."""
+def vocabulary_path(model_path: str) -> str:
+    """Where the vocabulary of a saved model, with its counts, lies."""
+    return f"{model_path}-vocabulary"
+
+
+def save_version(spark: SparkSession, model: PipelineModel, vocabulary: DataFrame, models: str) -> str:
+    """Save a model and its vocabulary below ``models`` and list it as the newest; nothing is removed."""
     path = path_in(models, uuid.uuid4().hex)
     clf.save_model(model, path)
+    vocabulary.write.parquet(vocabulary_path(path))
     (spark.range(1).select(F.current_timestamp().alias("saved_at"), F.lit(path).alias("path"))
      .write.mode("append").parquet(path_in(models, "versions")))
     return path
@@ -77,7 +88,8 @@ def train_new_version(spark: SparkSession, data_dir: str, models: str | None = N
     forget_corpus(spark, data_dir)
     for name in clf.CLASSIFIER_NAMES:
         _FITTED.pop(_key(spark, data_dir, name), None)
-    return save_version(spark, fitted_model(spark, data_dir).model, models or models_folder(spark, data_dir))
+    return save_version(spark, fitted_model(spark, data_dir).model, prepared_corpus(spark, data_dir).vocabulary,
+                        models or models_folder(spark, data_dir))
 
 
 def saved_model_path(spark: SparkSession, data_dir: str, models: str | None = None) -> str:
@@ -110,6 +122,64 @@ def train_sentiment_model_job(spark: SparkSession, data_dir: str, models: str |
                                    "n_correct", "accuracy_pct")
 
 
+REG_PARAMS = (0.01, 0.1, 1.0)
+FOLDS = 3
+
+
+def tune_sentiment_model_job(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Choose the linear SVM's regularization by cross-validation and save the chosen model.
+
+    Each fold is predicted by models whose terms, weights and classifier come from the
+    other folds alone.  The candidate with the most right predictions (the stronger
+    regularization on a tie) is fitted on the whole training part, measured on the test
+    part and saved as the newest version in ``models``, which scoring jobs load.
+    """
+    prepared = prepared_corpus(spark, data_dir)
+    fold = split_bucket() % FOLDS
+    folds = [learn_terms(prepared.part("train").where(fold != held_out)) for held_out in range(FOLDS)]
+
+    def try_out(trial: tuple[float, int]) -> tuple[int, int]:
+        reg_param, held_out = trial
+        known, rest = folds[held_out], prepared.part("train").where(fold != held_out)
+        model = clf.train(rest, known.terms, clf.linear_svc(reg_param=reg_param), n_rows=known.n_train, idf=known.idf)
+        found = accuracy(clf.score(prepared.part("train").where(fold == held_out), model, ["label"])).first()
+        return found.n_total, found.n_correct
+
+    # Each solver step is one short job, so the fits run side by side to keep the cores busy.
+    trials = list(product(REG_PARAMS, range(FOLDS)))
+    with ThreadPoolExecutor(len(trials)) as pool:
+        found = list(zip(trials, pool.map(inheritable_thread_target(spark)(try_out), trials)))
+    for known in folds:
+        known.vocabulary.unpersist()
+    n_scored = {r: sum(n for (reg_param, _), (n, _) in found if reg_param == r) for r in REG_PARAMS}
+    n_correct = {r: sum(n for (reg_param, _), (_, n) in found if reg_param == r) for r in REG_PARAMS}
+    chosen = max(REG_PARAMS, key=lambda reg_param: (n_correct[reg_param], reg_param))
+    model = clf.train(prepared.part("train"), prepared.terms, clf.linear_svc(reg_param=chosen),
+                      n_rows=prepared.n_train, idf=prepared.idf)
+    save_version(spark, model, prepared.vocabulary, models or models_folder(spark, data_dir))
+    tested = accuracy(clf.score(prepared.part("test"), model, ["label"])).first().accuracy_pct
+    rows = [(r, n_scored[r], n_correct[r], 100.0 * n_correct[r] / n_scored[r] if n_scored[r] else None,
+             r == chosen, tested if r == chosen else None) for r in REG_PARAMS]
+    return spark.createDataFrame(rows, "reg_param double, n_scored long, n_correct long, accuracy_pct double, "
+                                       "chosen boolean, test_accuracy_pct double")
+
+
+def saved_vocabulary(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """The terms that the newest saved model knows, with their counts in its training rows."""
+    return spark.read.parquet(vocabulary_path(saved_model_path(spark, data_dir, models)))
+
+
+def model_term_weights_job(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """What each term adds to the saved model's margin; the row without a term is the intercept."""
+    path = saved_model_path(spark, data_dir, models)
+    weights, intercept = clf.term_weights(clf.load_model(path))
+    # One number per vocabulary term comes from the driver, which holds the model anyway.
+    by_index = spark.createDataFrame(list(enumerate(weights)), "term_index int, weight double")
+    terms = spark.read.parquet(vocabulary_path(path)).join(by_index, "term_index")
+    base = spark.createDataFrame([(None, None, intercept)], "term string, doc_count long, weight double")
+    return terms.select("term", "doc_count", "weight").unionByName(base)
+
+
 def fit_linear_svc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows with the linear SVM's margin and prediction."""
     return validation_predictions(spark, data_dir, "linear_svc").select(
@@ -198,3 +268,39 @@ def backfill_store_from_crawl_job(spark: SparkSession, data_dir: str, store: str
     records = to_store_records(score_posts_job(spark, data_dir), id_col="id")
     append_results(records, store)
     return read_store(spark, store)
+
+
+def recover_missed_posts_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Score the posts that the scoring stream should have stored but did not, and store them.
+
+    A post counts as stored if a valid result document or a row of ``store`` (by default
+    a new one) carries its id.  Returns the rows added; a second run on the same store adds none.
+    """
+    store = store or fresh_dir(spark, "store/recovered")
+    due = posts_to_score(spark, data_dir, "post_id", "received_at", place_json().alias("geo_location"))
+    documents = valid_results(read_table(spark, data_dir, "result_docs"))
+    stored = documents.select("post_id").union(read_store(spark, store).select("post_id"))
+    model = clf.load_model(saved_model_path(spark, data_dir))
+    scored = clf.score(missing_posts(due, stored), model, ["post_id", "orig_text", "geo_location"])
+    records = to_store_records(scored, geo=F.col("geo_location")).checkpoint()
+    append_results(records, store)
+    return records
+
+
+def rescore_result_store_job(spark: SparkSession, data_dir: str, out: str | None = None,
+                             quarantine: str | None = None) -> DataFrame:
+    """Score every stored document again from its original text, after retraining.
+
+    The new documents, all of them readable, go to ``out`` and those without a usable text
+    to ``quarantine`` with the reason; both are new folders, by default in the shared one.
+    """
+    docs = read_table(spark, data_dir, "result_docs")
+    quarantine_unscorable(docs).write.parquet(quarantine or fresh_dir(spark, "quarantine/rescored"))
+    model = clf.load_model(saved_model_path(spark, data_dir))
+    scored = clf.score(scorable_results(docs), model, ["doc_id", "inserted_at", "orig_text", "old_sentiment",
+                                                       "post_id", "geo_location"])
+    out = out or fresh_dir(spark, "tables/rescored")
+    to_documents(scored).write.parquet(out)
+    stored = F.from_json("body", "tweet string, sentiment string")
+    return spark.read.parquet(out).select("doc_id", "inserted_at", "old_sentiment", stored.alias("doc")).select(
+        "doc_id", "inserted_at", F.col("doc.tweet").alias("text"), "old_sentiment", "doc.sentiment")

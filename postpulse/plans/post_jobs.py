@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as tf
 from postpulse.operators import posts as ps
+from postpulse.operators.cleaning import clean, with_original
+from postpulse.operators.retweets import retweet_spread
 from postpulse.sources.phrases import normalize_phrases
 from postpulse.sources.tables import read_table
 
@@ -61,6 +63,18 @@ def stream_filter_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def posts_to_score(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+    """The deliveries that the scoring stream keeps: ``columns``, ``orig_text`` and cleaned ``text``."""
+    posts = read_table(spark, data_dir, "stream_posts").select("lang", "text", *columns)
+    kept = ps.filter_keywords(ps.filter_language(posts), tracked_phrases(spark, data_dir))
+    return clean(with_original(kept.drop("lang")))
+
+
+def retweet_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per original post: how many posts and users passed it on, and how far."""
+    return retweet_spread(read_table(spark, data_dir, "stream_posts"))
+
+
 # DuckDB SQL stating what the jobs above return, over the tables as views by name;
 # the tests compare each job with it.
 

@@ -1,6 +1,6 @@
-"""Dashboard breakdowns of the scored crawl: by posting day and by hashtag.
+"""Trends: the scored crawl by posting day, hashtag and author, and the stream's wording by week.
 
-Both score the cleaned crawl with the saved model once and group the
+The breakdowns of the crawl score the cleaned crawl with the saved model once and group the
 predictions; the grouped counts combine map-side, so a busy day or a
 hashtag on most posts costs one partial row per task.
 """
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import classifiers as clf
 from postpulse.operators.cleaning import clean
-from postpulse.plans.model_jobs import saved_model_path
+from postpulse.operators.features import MIN_DOC_FREQ, with_tokens
+from postpulse.plans.model_jobs import saved_model_path, saved_vocabulary
+from postpulse.plans.post_jobs import posts_to_score
 from postpulse.sources.tables import read_table
 
 # A hashtag list is stored as text such as "['jabday', 'booster']"; an item
@@ -60,3 +62,27 @@ def author_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     combine map-side, so it costs one partial row per task."""
     scored = _scored_crawl(spark, data_dir, ["user_name"])
     return _share(scored.groupBy("user_name"))
+
+
+def vocabulary_drift_job(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Per week (from Monday, UTC): the share of the scored stream's tokens that the saved model ignores.
+
+    Tokens are counted per week and term before they meet the vocabulary, so a word that
+    most posts hold is one row by then.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    posts = with_tokens(posts_to_score(spark, data_dir, F.trunc(day, "week").alias("week_start")))
+    # The null in front of the tokens stands for the post itself.
+    marks = F.concat(F.array(F.lit(None).cast("string")), "tokens")
+    counts = posts.select("week_start", F.explode(marks).alias("term")).groupBy("week_start", "term").count()
+    known = saved_vocabulary(spark, data_dir, models).select("term", "doc_count")
+    is_token, count = F.col("term").isNotNull(), F.col("count")
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
+
+    weeks = counts.join(known, "term", "left").groupBy("week_start").agg(
+        total(~is_token).alias("n_rows"), total(is_token).alias("n_tokens"),
+        total(is_token & F.col("doc_count").isNull()).alias("n_unknown"),
+        total(F.col("doc_count") < MIN_DOC_FREQ).alias("n_rare"))
+    return weeks.withColumn("ignored_pct", F.try_divide(100.0 * (F.col("n_unknown") + F.col("n_rare")), "n_tokens"))

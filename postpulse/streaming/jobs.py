@@ -41,19 +41,25 @@ def ingest_post_stream_job(spark: SparkSession, data_dir: str, run_dir: str | No
                        run_dir or fresh_dir(spark, "landing/stream_posts"))
 
 
-def score_to_store(spark: SparkSession, data_dir: str, run_dir: str) -> str:
-    """Run the scoring stream over the post table into ``run_dir/store``."""
+def score_to_store(spark: SparkSession, data_dir: str, run_dir: str, source: str | None = None,
+                   keep_running: bool = False) -> str:
+    """Run the scoring stream into ``run_dir/store``.
+
+    Posts come from the post table or from the Parquet files in the folder ``source``.
+    With ``keep_running`` a micro-batch runs every ten seconds until the job is stopped.
+    """
     store, checkpoint = path_in(run_dir, "store"), path_in(run_dir, "checkpoint")
-    query = sc.run_score_stream(post_stream(spark, data_dir), saved_model_path(spark, data_dir),
-                                tracked_phrases(spark, data_dir), store, checkpoint,
-                                available_now=True)
+    posts = read_post_stream(spark, source) if source else post_stream(spark, data_dir)
+    query = sc.run_score_stream(posts, saved_model_path(spark, data_dir), tracked_phrases(spark, data_dir),
+                                store, checkpoint, available_now=not keep_running)
     run_to_end(query)
     return store
 
 
-def stream_score_to_store_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_score_to_store_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                              source: str | None = None, keep_running: bool = False) -> DataFrame:
     """Score English keyword-matching posts as a stream and append them to a store."""
-    store = score_to_store(spark, data_dir, run_dir or fresh_dir(spark, "store/stream"))
+    store = score_to_store(spark, data_dir, run_dir or fresh_dir(spark, "store/stream"), source, keep_running)
     return read_store(spark, store)
 
 

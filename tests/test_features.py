@@ -65,7 +65,7 @@ def test_tf_idf_fixture(spark):
     assert idf["day"] == 0.0 and idf["bad"] == 0.0
     assert math.isclose(idf["good"], math.log(7 / 6))
     counts = fx.count_terms(corpus, vocab)
-    weights = fx.tf_idf(counts, fx.idf_weights(vocab, 6))
+    weights = fx.tf_idf(corpus, vocab, 6)
     first = {r.term: r.weight for r in weights.filter("post_id = 0").collect()}
     assert math.isclose(first["good"], 2 * math.log(7 / 6))
     assert first["day"] == 0.0
