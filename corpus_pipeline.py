@@ -19,6 +19,8 @@ from postpulse.llm.pieces import Vocabulary, default_model, encode_documents
 from postpulse.llm.quality_rules import drop_low_quality
 from postpulse.llm.tables import keep, read_documents
 
+NEAR_COPY_PERCENT = 80      # shared shingles from which a document counts as a near copy
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the rules of their language and source reject."""
@@ -33,7 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_COPY_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

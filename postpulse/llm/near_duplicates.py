@@ -131,9 +131,9 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
                         component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Keep the document with the smallest id of each group, all columns as they are."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicate_groups(docs, min_percent).where("not kept").select("doc_id").distinct()
     return docs.join(keep(dropped, "dropped").hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -78,6 +78,16 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    words = sentence(random.Random(6), 100).split()
+    changed = [{30: "changed", 70: "words"}.get(i, w) for i, w in enumerate(words)]
+    one, other = shingles(" ".join(words)), shingles(" ".join(changed))
+    assert (len(one & other), len(one | other)) == (86, 106)
+    table = spark.createDataFrame([(i, " ".join(w), "en", "a", 0) for i, w in enumerate([words, changed])], DOCUMENTS)
+    assert [r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, table, "").collect()] == [0]
+    assert near_duplicates.drop_near_duplicates(table).count() == 2
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
