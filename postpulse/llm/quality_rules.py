@@ -2,9 +2,10 @@
 
 Structure statistics of every text are summarised per language and source in
 mergeable quantile sketches (KLL).  A document is rejected when it lies far above
-what is usual where it comes from.  Small groups merge their sketches into their
-language's, and small languages into the whole corpus's.  Everything runs as
-built-in Spark expressions.
+what is usual where it comes from.  What is usual is read off the lower half of each
+group, as junk raises the upper half, so the limits hold until about half of a group
+is junk.  Small groups merge their sketches into their language's, and small languages
+into the whole corpus's.  Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -109,7 +110,8 @@ def _limits(measured: DataFrame) -> DataFrame:
     def limit(measure: str) -> Column:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(measure)).when(
             F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{measure}")).otherwise(F.col(f"all_{measure}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+        high = 2 * middle - low     # the upper quartile if the clean texts lie evenly around the median
         return (high + SPREADS * F.greatest(high - low, F.lit(MEASURES[measure]))).alias(f"max_{measure}")
 
     return nested.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),

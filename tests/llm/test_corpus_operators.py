@@ -139,6 +139,16 @@ def test_repeated_windows_and_outliers(spark):
     assert all(got[i].kept for i in range(80))
 
 
+def test_junk_does_not_set_the_limits_of_its_source(spark):
+    rng = random.Random(7)
+    junk = {"symbols": lambda text: text.replace(" ", "$$ "), "capitals": str.upper}
+    rows = [(1000 * k + i, spoil(sentence(rng, 40)) if i % 5 < 2 else sentence(rng, 40), "en", source, 0)
+            for k, (source, spoil) in enumerate(junk.items()) for i in range(250)]
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if r.kept} == {i for i, *_ in rows if i % 5 >= 2}
+
+
 def test_shards_are_even_and_gapless(docs, none):
     got = sharding.shuffle_into_shards(docs.union(docs.limit(5)), shards=7)
     rows = got.collect()
