@@ -7,8 +7,8 @@ the rest stand in full in the block's list of outliers.  The file ends with its
 the byte at which each block starts, and a footer, so any span of ids can be read alone.
 
     spark.dataSource.register(TokenFiles)
-    tokens.write.format("token_files").mode("append").save(path)     # doc_id, ids
-    spark.read.format("token_files").load(path)                      # doc_id, start, ids
+    docs.write.format("token_files").option("tokenizer", file).mode("append").save(path)
+    spark.read.format("token_files").load(path)       # doc_id, start, ids
 
 A task writes files of new names, and ``files.json`` comes last: files of failed or
 repeated tasks are in no list and count for nothing.
@@ -27,6 +27,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,9 @@ BLOCK = 512                     # ids in a block
 COMMON = BLOCK * 9 // 10        # ids of a block that the packed width must fit
 IDS_AT_ONCE = 1024 * BLOCK      # ids packed or unpacked together
 IDS_PER_FILE = 1 << 26
-KNOWN_WORDS = 300_000           # words whose ids a Python worker remembers
+BYTES_AT_ONCE = 8 << 20         # of text encoded together
+KNOWN_WORDS = 200_000           # words whose ids a Python worker remembers, once or twice as many
+WORDS_AT_ONCE = 10_000          # new words handed to the tokenizer together
 END_ID = 2
 
 HEAD = np.dtype([("lowest", "<u4"), ("width", "<u2"), ("outliers", "<u2")])
@@ -167,33 +170,47 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows that hold up to ``BYTES_AT_ONCE`` of text, or one longer text."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+    row = 0
+    while row < len(batch):
+        stop = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + BYTES_AT_ONCE, side="right")))
+        yield batch.slice(row, stop - row)
+        row = stop
+
+
 class TokenWriter(DataSourceArrowWriter):
-    def __init__(self, path: str):
-        self.path = path
+    """Encodes the texts of a task's rows and writes them to as many files as they fill."""
+
+    def __init__(self, path: str, tokenizer: str, end_id: int):
+        self.path, self.tokenizer, self.end_id = path, tokenizer, end_id
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
         system, folder = open_folder(self.path)
         system.create_dir(folder)
-        files, writer = [], None
+        encoder = tokenizer_for(self.tokenizer)
+        files: list[dict] = []
+        file = None
         for batch in iterator:
-            if not len(batch):
-                continue
-            if writer is None or writer.ids >= IDS_PER_FILE:
-                if writer is not None:
-                    writer.close()
-                    files[-1]["ids"] = writer.ids
-                files.append({"name": f"{uuid.uuid4().hex}.tokens"})
-                writer = TokenFileWriter(system.open_output_stream(f"{folder}/{files[-1]['name']}"))
-            lists, doc_ids = batch["ids"], batch["doc_id"]
-            writer.add(doc_ids.fill_null(0).to_numpy(zero_copy_only=False),
-                       doc_ids.is_valid().to_numpy(zero_copy_only=False),
-                       lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False),
-                       lists.flatten().to_numpy(zero_copy_only=False))
-        if writer is not None:
-            writer.close()
-            files[-1]["ids"] = writer.ids
+            for rows in text_slices(batch):
+                if file is None or file.ids >= IDS_PER_FILE:
+                    self._finish(file, files)
+                    files.append({"name": f"{uuid.uuid4().hex}.tokens"})
+                    file = TokenFileWriter(system.open_output_stream(f"{folder}/{files[-1]['name']}"))
+                ids, lengths = encoder.encode(rows["text"], self.end_id)
+                doc_ids = rows["doc_id"]
+                file.add(doc_ids.fill_null(0).to_numpy(), doc_ids.is_valid().to_numpy(zero_copy_only=False),
+                         lengths, ids)
+        self._finish(file, files)
         return WrittenFiles(TaskContext.get().partitionId(), files)
 
+    @staticmethod
+    def _finish(file: TokenFileWriter | None, files: list[dict]) -> None:
+        if file is not None:
+            file.close()
+            files[-1]["ids"] = file.ids
+
     def commit(self, messages: list[WrittenFiles | None]) -> None:
         """List the files in the order of their partitions, each with its first position."""
         system, folder = open_folder(self.path)
@@ -266,33 +283,57 @@ class TokenFiles(DataSource):
         system, folder = open_folder(self.options["path"])
         if system.get_file_info(f"{folder}/{LIST}").type != fs.FileType.NotFound:
             raise ValueError(f"{folder} already holds token files")
-        return TokenWriter(self.options["path"])
+        return TokenWriter(self.options["path"], self.options["tokenizer"], int(self.options.get("end_id", END_ID)))
 
 
 class WordTokenizer:
-    """Encodes texts word by word with a tokenizer that drops the white space between words."""
+    """Encodes texts through their distinct words.
+
+    For tokenizers that lower-case texts and cut them at white space and between letters and
+    punctuation: there, the ids of a text are those of its words in a row.
+    """
 
     def __init__(self, file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(file)
-        self.known: dict[bytes, bytes] = {}
-        apart = [self._ids([text])[0] for text in ("one", "two", "one \n two")]
-        self.by_word = apart[0] + apart[1] == apart[2]
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        whole, parts = self._ids(["Some Words. And\n more, x"]), self._ids("some words . and more , x".split())
+        if whole[0] != b"".join(parts):
+            raise ValueError(f"{file} doesn't encode texts word by word")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<i4").tobytes()
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        if not self.by_word:
-            return self._ids([text.decode() for text in texts])
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; those not seen for long are forgotten."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        words = [text.split() for text in texts]
-        new = list({word for found in words for word in found if word not in self.known})
-        self.known.update(zip(new, self._ids([word.decode() for word in new]), strict=True))
-        return [b"".join(map(self.known.__getitem__, found)) for found in words]
+            self.older, self.known = self.known, {}
+        found = [self.known.get(word) or self.older.get(word) for word in words]
+        new = [at for at, ids in enumerate(found) if ids is None]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start:start + WORDS_AT_ONCE]
+            for at, ids in zip(part, self._ids([words[at] for at in part]), strict=True):
+                found[at] = ids
+        self.known.update(zip(words, found, strict=True))
+        return found
+
+    def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each with ``end_id`` behind it, and how many each has."""
+        lower = pc.ascii_lower(texts.fill_null(""))
+        apart = pc.replace_substring_regex(lower, r"([a-z])([.,])([ \n])", r"\1 \2\3")
+        lists = pc.ascii_split_whitespace(apart)
+        words = lists.flatten().dictionary_encode()
+        ids = [*self.words(words.dictionary.to_pylist()), np.array([end_id], "<i4").tobytes()]
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        order = np.insert(words.indices.to_numpy(), ends, len(ids) - 1)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        taken = sizes[order]
+        stops = np.cumsum(taken)
+        places = np.repeat((np.cumsum(sizes) - sizes)[order] - (stops - taken), taken) + np.arange(taken.sum())
+        return (np.frombuffer(b"".join(ids), "<u4")[places],
+                np.diff(stops[ends + np.arange(len(ends))], prepend=0))
 
 
 @lru_cache(maxsize=1)
@@ -301,37 +342,19 @@ def tokenizer_for(file: str) -> WordTokenizer:
     return WordTokenizer(file)
 
 
-def tokenize_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each text, with ``end_id`` at the end, in the given order.
-
-    ``tokenizer`` is the path of a JSON file of the tokenizers library on every executor.
-    A null text is encoded as an empty one, which leaves the end id alone.
-    """
-    end = np.array([end_id], "<i4").tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer_for(tokenizer)
-        for batch in batches:
-            ids = [found + end for found in encoder.encode([text or b"" for text in batch["text"].to_pylist()])]
-            ends = np.cumsum([0, *(len(found) // 4 for found in ids)], dtype=np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends), values)],
-                                             names=["doc_id", "ids"])
-
-    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return slim.mapInArrow(run, "doc_id long, ids array<int>")
-
-
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
     """Encode documents and write their ids to the new folder ``path`` in rising order of ``doc_id``.
 
-    Rows without an id come first and rows that share one lie side by side, ordered by a
-    hash of their text.  Other columns are left out.
+    ``tokenizer`` is the path of a JSON file of the tokenizers library on every executor.  Each
+    text gets ``end_id`` behind it; null and empty ones have that id alone.  Rows without an id
+    come first and rows that share one lie side by side, ordered by a hash of their text.
+    Other columns are left out.
     """
     order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     docs.sparkSession.dataSource.register(TokenFiles)
-    tokenize_documents(ordered, tokenizer, end_id).write.format("token_files").mode("append").save(path)
+    (ordered.write.format("token_files").option("tokenizer", tokenizer).option("end_id", end_id)
+            .mode("append").save(path))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
