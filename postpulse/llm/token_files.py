@@ -23,6 +23,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -46,7 +47,7 @@ IDS_AT_ONCE = 1024 * BLOCK      # ids packed or unpacked together
 IDS_PER_FILE = 1 << 26
 BYTES_AT_ONCE = 8 << 20         # of text encoded together
 KNOWN_WORDS = 200_000           # words whose ids a Python worker remembers, once or twice as many
-WORDS_AT_ONCE = 10_000          # new words handed to the tokenizer together
+WORDS_AT_ONCE = 200             # new words encoded as one text
 END_ID = 2
 
 HEAD = np.dtype([("lowest", "<u4"), ("width", "<u2"), ("outliers", "<u2")])
@@ -298,6 +299,10 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(file)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for word, i in vocabulary.items() if suffix and word.endswith(suffix)]] = True
         whole, parts = self._ids(["Some Words. And\n more, x"]), self._ids("some words . and more , x".split())
         if whole[0] != b"".join(parts):
             raise ValueError(f"{file} doesn't encode texts word by word")
@@ -306,16 +311,31 @@ class WordTokenizer:
         return [np.array(found.ids, "<i4").tobytes()
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _row_of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters alone, encoded as one text and cut where a word ends."""
+        ids = self._ids([" ".join(words)])[0]
+        ends = 4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, "<i4")]) + 4
+        if len(ends) != len(words):     # some word isn't of one piece for the tokenizer
+            return self._ids(words)
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _new_words(self, words: list[str]) -> dict[str, bytes]:
+        plain, other = [], []
+        for word in words:
+            (plain if word.isalpha() else other).append(word)
+        found = dict(zip(other, self._ids(other), strict=True))
+        for start in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[start:start + WORDS_AT_ONCE]
+            found.update(zip(part, self._row_of_words(part), strict=True))
+        return found
+
     def words(self, words: list[str]) -> list[bytes]:
         """The ids of distinct words; those not seen for long are forgotten."""
         if len(self.known) > KNOWN_WORDS:
             self.older, self.known = self.known, {}
         found = [self.known.get(word) or self.older.get(word) for word in words]
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            part = new[start:start + WORDS_AT_ONCE]
-            for at, ids in zip(part, self._ids([words[at] for at in part]), strict=True):
-                found[at] = ids
+        new = self._new_words([word for word, ids in zip(words, found, strict=True) if ids is None])
+        found = [new[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
         self.known.update(zip(words, found, strict=True))
         return found
 
