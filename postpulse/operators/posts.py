@@ -5,23 +5,15 @@ lower-cased).  A bare phrase term matches the token itself and its ``#`` and
 ``@`` forms; a ``#`` term only the hashtag.  A post matches a phrase when all
 of the phrase's terms are present, in any order.  An empty phrase list keeps
 every post.
-
-A tracked-phrase list is typed by an operator and usually short, so it becomes one
-literal of the plan and no join is needed; a stream always matches this way.  Batch
-jobs with more than :data:`MAX_LITERAL_PHRASES` phrases join tokens instead, which
-gives the same matches and is faster for long lists.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.tokens import keyword_tokens
+from postpulse.operators.phrase_index import matched_phrases
 
-MAX_LITERAL_PHRASES = 5000
 ENGLISH = "en"
 
 
@@ -34,90 +26,26 @@ def is_language(lang: str = ENGLISH, lang_col: str = "lang") -> Column:
     return F.coalesce(F.col(lang_col) == F.lit(lang), F.lit(False))
 
 
-def term_forms(term: str) -> list[str]:
-    """Tokens that satisfy a phrase term."""
-    if term.startswith("#") or term.startswith("@"):
-        return [term]
-    return [term, f"#{term}", f"@{term}"]
-
-
-def phrase_specs(phrases: DataFrame, limit: int | None = MAX_LITERAL_PHRASES,
-                 ) -> list[tuple[str, list[str]]] | None:
-    """The phrases and their terms, or None when there are more than ``limit``."""
-    listed = phrases.select("phrase", "terms")
-    rows = (listed if limit is None else listed.limit(limit + 1)).collect()
-    if limit is not None and len(rows) > limit:
-        return None
-    return [(r.phrase, list(r.terms)) for r in rows]
-
-
-def matched_phrases_literal(text: Column, specs: list[tuple[str, list[str]]]) -> Column:
-    """Array of the phrases in ``specs`` that the raw text matches.
-
-    The token array is computed once per row and bound as a lambda variable
-    (a one-element ``transform``), so the phrase checks reuse it instead of
-    extracting tokens again for every term.
-    """
-    if not specs:
-        return F.array().cast("array<string>")
-    table = F.from_json(
-        F.lit(json.dumps([{"phrase": phrase, "terms": [term_forms(t) for t in terms]}
-                          for phrase, terms in specs])),
-        "array<struct<phrase: string, terms: array<array<string>>>>")
-
-    def hits(tokens: Column) -> Column:
-        found = F.filter(table, lambda s: F.forall(s["terms"], lambda forms: F.arrays_overlap(tokens, forms)))
-        return F.transform(found, lambda s: s["phrase"])
-
-    bound = F.transform(F.array(F.array_distinct(keyword_tokens(text))), hits)
-    return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(F.element_at(bound, 1))
+def listed_phrases(phrases: DataFrame) -> list[tuple[str, list[str]]]:
+    """The tracked phrases and their terms; the list is typed by hand and doesn't grow with the posts."""
+    return [(r.phrase, list(r.terms)) for r in phrases.select("phrase", "terms").collect()]
 
 
 def with_matched_phrases(df: DataFrame, phrases: DataFrame, text_col: str = "text",
-                         out_col: str = "matched", limit: int = MAX_LITERAL_PHRASES) -> DataFrame:
+                         out_col: str = "matched") -> DataFrame:
     """Add ``out_col``: the phrases the raw text of each row matches."""
-    specs = phrase_specs(phrases, limit)
-    if specs is not None:
-        return df.withColumn(out_col, matched_phrases_literal(F.col(text_col), specs))
-    return _with_matched_phrases_join(df, phrases, text_col, out_col)
-
-
-def _with_matched_phrases_join(df: DataFrame, phrases: DataFrame, text_col: str,
-                               out_col: str) -> DataFrame:
-    """Match by joining tokens; rows are told apart by a digest of their text."""
-    forms = phrases.select("phrase", F.posexplode("terms").alias("term_pos", "term"))
-    n_terms = phrases.select("phrase", F.size("terms").alias("n_terms"))
-    form_table = forms.select(
-        "phrase", "term_pos",
-        F.explode(F.when(F.startswith("term", F.lit("#")) | F.startswith("term", F.lit("@")),
-                         F.array("term"))
-                  .otherwise(F.array("term", F.concat(F.lit("#"), "term"), F.concat(F.lit("@"), "term"))))
-        .alias("token"))
-    keyed = df.withColumn("_row", F.sha2(F.col(text_col), 256))
-    texts = keyed.groupBy("_row").agg(F.first(text_col).alias("_text"))
-    tokens = texts.select("_row", F.explode(F.array_distinct(keyword_tokens(F.col("_text")))).alias("token"))
-    hits = (tokens.join(form_table, "token")
-                  .groupBy("_row", "phrase").agg(F.count_distinct("term_pos").alias("n_hit"))
-                  .join(n_terms, "phrase")
-                  .filter(F.col("n_hit") == F.col("n_terms"))
-                  .groupBy("_row").agg(F.collect_list("phrase").alias(out_col)))
-    return (keyed.join(hits, "_row", "left")
-                 .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
-                 .drop("_row"))
+    return df.withColumn(out_col, matched_phrases(F.col(text_col), listed_phrases(phrases)))
 
 
 def filter_keywords(df: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
     """Keep rows whose raw text matches at least one tracked phrase."""
-    specs = phrase_specs(phrases)
-    if specs is not None:
-        if not specs:
-            return df
-        # Matching comes out of a one-element explode so that it runs where the
-        # rows are (after any spreading of the scan), not pushed into the scan.
-        hit = F.explode(F.array(F.size(matched_phrases_literal(F.col(text_col), specs)) > 0))
-        return df.select("*", hit.alias("_hit")).filter(F.col("_hit")).drop("_hit")
-    matched = _with_matched_phrases_join(df, phrases, text_col, "_matched")
-    return matched.filter(F.size("_matched") > 0).drop("_matched")
+    listed = listed_phrases(phrases)
+    if not listed:
+        return df
+    # Matching comes out of a one-element explode so that it runs where the
+    # rows are (after any spreading of the scan), not pushed into the scan.
+    hit = F.explode(F.array(F.size(matched_phrases(F.col(text_col), listed)) > 0))
+    return df.select("*", hit.alias("_hit")).filter(F.col("_hit")).drop("_hit")
 
 
 def place_json(place_col: str = "place") -> Column:

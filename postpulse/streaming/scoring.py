@@ -25,10 +25,7 @@ def score_stream(posts: DataFrame, model: PipelineModel, phrases: DataFrame) ->
     Keeps every delivery (redelivered copies included) and stores the
     original text with the prediction as "0.0" or "1.0" and the place as JSON.
     """
-    specs = ps.phrase_specs(phrases, limit=None)
-    selected = ps.filter_language(posts)
-    if specs:
-        selected = selected.filter(F.size(ps.matched_phrases_literal(F.col("text"), specs)) > 0)
+    selected = ps.filter_keywords(ps.filter_language(posts), phrases)
     flat = selected.select("post_id", "text", ps.place_json("place").alias("geo_location"))
     cleaned = clean(with_original(flat))
     scored = clf.score(cleaned, model, keep=["post_id", "orig_text", "geo_location"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -59,13 +60,19 @@ def test_empty_phrase_list_keeps_everything(spark):
     assert ps.filter_keywords(_posts(spark), phrases).count() == len(POSTS)
 
 
-def test_join_matcher_equals_literal_matcher(spark, mid_dir):
-    posts = spark.read.parquet(f"{mid_dir}/stream_posts.parquet").select("post_id", "text")
-    phrases = post_jobs.tracked_phrases(spark, mid_dir)
-    literal = ps.with_matched_phrases(posts, phrases)
-    joined = ps.with_matched_phrases(posts, phrases, limit=0)
-    norm = lambda df: sorted((r.post_id, r.text, tuple(sorted(r.matched))) for r in df.collect())
-    assert norm(literal) == norm(joined)
+def test_long_phrase_lists_match_like_plain_python(spark, mid_dir):
+    rows = spark.read.parquet(f"{mid_dir}/stream_posts.parquet").select("post_id", "text").limit(1500).collect()
+    tokens = [{t.lower() for t in re.findall(r"[#@]?\w+", r.text or "")} for r in rows]
+    words = sorted({t for found in tokens for t in found if t.isascii()})
+    rng = random.Random(2)
+    phrases = {" ".join(rng.sample(words, rng.choice([1, 2, 2, 3]))) for _ in range(3000)} | {
+        " ".join(rng.sample(sorted(found), 2)) for found in tokens if len(found) > 1}
+    listed = [(phrase, phrase.split()) for phrase in sorted(phrases)]
+    forms = {p: [{t} if t[0] in "#@" else {t, f"#{t}", f"@{t}"} for t in terms] for p, terms in listed}
+    want = [sorted(p for p, terms in forms.items() if all(found & form for form in terms)) for found in tokens]
+    got = ps.with_matched_phrases(spark.createDataFrame(rows), spark.createDataFrame(listed, "phrase string, "
+                                  "terms array<string>")).select("matched").collect()
+    assert [sorted(r.matched) for r in got] == want and sum(map(len, want)) > 1000
 
 
 def test_phrases_that_match_nothing_change_nothing(spark, small_dir):
