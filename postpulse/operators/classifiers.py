@@ -88,15 +88,15 @@ def feature_pipeline(vocabulary: list[str], text_col: str = "text",
 
 
 ROWS_PER_FIT_PARTITION = 1_000_000
-MIN_ROWS_PER_FIT_PARTITION = 20_000
+MIN_ROWS_PER_FIT_PARTITION = 50_000
 
 
 def fit_partitions(train_df: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Size the training input: all cores at work, 20,000 to a million posts per partition.
+    """Size the training input: all cores at work, 50,000 to a million posts per partition.
 
     Every solver iteration is one distributed aggregation over the training
     partitions, so many near-empty partitions only add scheduling and a
-    deeper reduction per iteration.  Below 20,000 posts a task takes longer to start than to run.
+    deeper reduction per iteration.  Below 50,000 posts a task takes longer to start than to run.
     """
     n_rows = train_df.count() if n_rows is None else n_rows
     useful = min(train_df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // MIN_ROWS_PER_FIT_PARTITION))

@@ -137,13 +137,12 @@ def count_terms(corpus: DataFrame, vocabulary: DataFrame, terms: list[str] | Non
                 keep: tuple[str, ...] = ("post_id", "target"), tokens_col: str = "tokens") -> DataFrame:
     """One row per corpus row and vocabulary term in it, with its count ``tf``.
 
-    Counting happens per row inside the JVM (no shuffle); the index is then
-    joined back to the term.  The vocabulary side is bounded by the
-    vocabulary size, so the join is broadcast when it is small enough and
-    shuffled otherwise (adaptive execution decides on the real size).
+    Counting happens per row inside the JVM; the index is then joined back to the
+    term.  The vocabulary never exceeds its fixed size, so it is broadcast and
+    common words are never shuffled.
     """
     counts = _count_indices(corpus, vocabulary, terms, keep, tokens_col)
-    return (counts.join(vocabulary.select("term_index", "term"), "term_index")
+    return (counts.join(F.broadcast(vocabulary.select("term_index", "term")), "term_index")
                   .select(*keep, "term", F.col("tf").cast("bigint").alias("tf")))
 
 
@@ -166,7 +165,7 @@ def tf_idf(corpus: DataFrame, vocabulary: DataFrame, n_docs: int, terms: list[st
     """
     counts = _count_indices(corpus, vocabulary, terms, keep, tokens_col)
     weights = idf_weights(vocabulary, n_docs, keep=("term_index",))
-    return (counts.join(weights.select("term_index", "term", "idf"), "term_index")
+    return (counts.join(F.broadcast(weights.select("term_index", "term", "idf")), "term_index")
                   .select(*keep, "term", (F.col("tf") * F.col("idf")).alias("weight")))
 
 

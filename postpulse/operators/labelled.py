@@ -18,10 +18,10 @@ SPLIT_BUCKETS = 10000
 
 
 def to_labelled(df: DataFrame) -> DataFrame:
-    """Name the positional columns of a headerless six-column corpus."""
+    """Name the positional columns of a headerless six-column corpus; an id that is no number is null."""
     return df.select(
         F.col("_c0").alias("target"),
-        F.col("_c1").cast("bigint").alias("post_id"),
+        F.col("_c1").try_cast("bigint").alias("post_id"),
         F.col("_c5").alias("text"),
     )
 
@@ -34,12 +34,13 @@ def reject_reason(target_col: str = "target", text_col: str = "text",
         F.when(target.isNull(), F.lit("null_target"))
         .when(~target.isin(*labels), F.lit("unknown_target"))
         .when(F.col(text_col).isNull(), F.lit("null_text"))
+        .when(F.col("post_id").isNull(), F.lit("no_post_id"))
     )
 
 
 def prepare_labelled(df: DataFrame, labels: tuple[str, ...] = TRAINING_LABELS) -> DataFrame:
-    """Trainable rows (known label, non-null text), repeats and conflicts kept."""
-    return (df.filter(F.col("target").isin(*labels) & F.col("text").isNotNull())
+    """Trainable rows (known label, text and id), repeats and conflicts kept."""
+    return (df.filter(F.col("target").isin(*labels) & F.col("text").isNotNull() & F.col("post_id").isNotNull())
               .select("post_id", "target", "text"))
 
 

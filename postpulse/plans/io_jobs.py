@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import classifiers as clf
 from postpulse.operators.cleaning import clean, with_original
-from postpulse.operators.labelled import to_labelled
+from postpulse.operators.labelled import to_labelled, write_quarantine
 from postpulse.operators.reports import accuracy, sentiment_share
 from postpulse.plans.corpus import prepare
 from postpulse.plans.model_jobs import newest_version, save_version
@@ -37,9 +37,17 @@ def json_post_stream_job(spark: SparkSession, source_path: str, run_dir: str) ->
     return land_stream(spark, read_json_post_stream(spark, source_path), run_dir)
 
 
-def train_from_csv_job(spark: SparkSession, csv_path: str, models: str) -> DataFrame:
-    """Fit the linear SVM on a headerless labelled CSV, save it in ``models`` and report its accuracy."""
-    corpus = prepare(to_labelled(spread(read_labelled_csv(spark, csv_path))))
+def train_from_csv_job(spark: SparkSession, csv_path: str, models: str,
+                       quarantine: str | None = None) -> DataFrame:
+    """Fit the linear SVM on a headerless labelled CSV, save it in ``models`` and report its accuracy.
+
+    Rows with an unknown label, no text or an id that is no number don't count; ``quarantine``
+    names a folder to keep them in, each with its reason.
+    """
+    labelled = to_labelled(spread(read_labelled_csv(spark, csv_path)))
+    if quarantine:
+        write_quarantine(labelled, quarantine)
+    corpus = prepare(labelled)
     model = clf.train(corpus.part("train"), corpus.terms, n_rows=corpus.n_train, idf=corpus.idf)
     save_version(spark, model, corpus.vocabulary, models)
     found = accuracy(clf.score(corpus.part("validation"), model, ["label"])).first()

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postpulse.sources.csv_records import parse_records, read_records
+
 LABELLED_COLUMNS = ["_c0", "_c1", "_c2", "_c3", "_c4", "_c5"]
 LABELLED_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LABELLED_COLUMNS])
 
@@ -45,14 +47,13 @@ def read_posts_csv(spark: SparkSession, path: str, columns: list[str],
     """Scan a CSV export with a header whose quoted fields may hold line breaks.
 
     Column names come from the header and every value is a string (nothing is
-    inferred); only ``columns`` are parsed.  ``multi_line`` keeps a quoted
-    line break inside its record instead of splitting the record in two; such
-    files are read whole per file, so a large export should be written as
-    many files.
+    inferred); only ``columns`` are parsed.  Large files are read by many tasks.
+    Without ``multi_line`` every line break ends a record.
     """
-    df = (spark.read.options(**READ_OPTIONS).option("header", "true")
-               .option("inferSchema", "false").option("multiLine", str(multi_line).lower())
-               .csv(path))
+    reader = spark.read.options(**READ_OPTIONS).option("header", "true").option("inferSchema", "false")
+    df = reader.option("multiLine", str(multi_line).lower()).csv(path)
+    if multi_line:
+        df = parse_records(read_records(spark, path), df.columns, {**READ_OPTIONS, "multiLine": "true"})
     return df.select([F.col(c).cast("string").alias(c) for c in columns])
 
 

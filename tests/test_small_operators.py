@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
 
 from postpulse.operators.cleaning import drop_short_text, to_posts, with_placeholder_label
+from postpulse.operators.labelled import prepare_labelled, quarantined_labelled, to_labelled
 from postpulse.operators.reports import split_predictions
 from postpulse.session import fresh_dir
-from postpulse.sources.csv_files import read_labelled_csv, read_posts_csv, write_csv
+from postpulse.sources.csv_files import (LABELLED_CSV_SCHEMA, READ_OPTIONS, read_labelled_csv, read_posts_csv,
+                                         write_csv)
+from postpulse.sources.csv_records import parse_records, read_lines, read_records
 from postpulse.sources.store import read_exported_results
+from postpulse.sources.tables import read_table
 from postpulse.streaming.sources import parse_post_values
 
 
@@ -65,8 +71,6 @@ QUOTED_CSV = 'id,bio,text\n1,plain,hello\n2,"two\nlines",second\n3,x,"say ""hi""
 
 
 def test_csv_with_quoted_line_breaks(spark):
-    import os
-    import tempfile
 
     folder = tempfile.mkdtemp(prefix="postpulse-csv-")
     with open(os.path.join(folder, "posts.csv"), "w", encoding="utf-8") as fh:
@@ -105,3 +109,32 @@ def test_corpus_csv_round_trips(spark, mid_dir):
     back = read_posts_csv(spark, path, ["id", "user_name", "text", "hashtags"]).collect()
     want = crawl.selectExpr("CAST(id AS STRING)", "user_name", "text", "hashtags").collect()
     assert sorted(map(tuple, back), key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_quoted_line_breaks_in_ranges_of_any_size(spark, odd_dir):
+    """Records that begin in one range of a file and end in another or the one after that."""
+    crawl = read_table(spark, odd_dir, "crawl_posts").limit(300).select("id", "user_name", "text", "hashtags")
+    path = fresh_dir(spark, "test/crawl_csv")
+    write_csv(crawl.repartition(2), path, header=True)
+    want = sorted((tuple(None if v is None else str(v) for v in r) for r in crawl.collect()), key=repr)
+    for size in (100, 5_000, 1 << 20):
+        rows = parse_records(read_records(spark, path, size), crawl.columns, READ_OPTIONS)
+        assert sorted(map(tuple, rows.collect()), key=repr) == want
+    assert read_lines(spark, path, 5_000).select("file", "block").distinct().count() > 10
+
+
+def test_windows_line_ends_and_empty_files(spark):
+    folder = tempfile.mkdtemp(prefix="postpulse-csv-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('id,text\r\n1,"two ""quoted""\nlines"\r\n\r\n2,plain\r\n')
+    open(os.path.join(folder, "b.csv"), "w").close()
+    assert sorted(map(tuple, read_posts_csv(spark, folder, ["text", "id"]).collect())) == [
+        ("plain", "2"), ('two "quoted"\nlines', "1")]
+
+
+def test_malformed_ids_go_to_quarantine(spark):
+    # A made-up corpus with one broken line.
+    rows = [("0", "12", None, None, None, "good"), ("4", "x7", None, None, None, "broken id")]
+    labelled = to_labelled(spark.createDataFrame(rows, LABELLED_CSV_SCHEMA))
+    assert [r.text for r in prepare_labelled(labelled).collect()] == ["good"]
+    assert [(r.text, r.reason) for r in quarantined_labelled(labelled).collect()] == [("broken id", "no_post_id")]
