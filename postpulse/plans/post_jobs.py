@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from postpulse.functions import text as tf
 from postpulse.operators import posts as ps
 from postpulse.operators.cleaning import clean, with_original
+from postpulse.operators.audience import author_sketches, rolling_audience
+from postpulse.operators.influence import influence, retweet_links
 from postpulse.operators.retweets import retweet_spread
+from postpulse.operators.suggestions import suggest_hashtags
+from postpulse.session import fresh_dir
 from postpulse.sources.phrases import normalize_phrases
 from postpulse.sources.tables import read_table
 
@@ -75,6 +79,28 @@ def retweet_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retweet_spread(read_table(spark, data_dir, "stream_posts"))
 
 
+def user_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user on a retweet link: retweets received and influence, 1 on average."""
+    return influence(retweet_links(read_table(spark, data_dir, "stream_posts")))
+
+
+def phrase_audience_job(spark: SparkSession, data_dir: str, sketches: str | None = None) -> DataFrame:
+    """Per phrase and day, the different authors of the last 30 days.
+
+    The daily sketches stay in the new folder ``sketches`` (by default in the shared one), from
+    which ``audience_between`` answers any other period.
+    """
+    sketches = sketches or fresh_dir(spark, "tables/phrase_authors")
+    posts = read_table(spark, data_dir, "stream_posts").select("created_at", "user_name", "lang", "text")
+    author_sketches(posts, tracked_phrases(spark, data_dir)).write.parquet(sketches)
+    return rolling_audience(spark.read.parquet(sketches))
+
+
+def suggest_tracked_phrases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags that no tracked phrase matches, with the posts and users each would add."""
+    return suggest_hashtags(read_table(spark, data_dir, "stream_posts"), tracked_phrases(spark, data_dir))
+
+
 # DuckDB SQL stating what the jobs above return, over the tables as views by name;
 # the tests compare each job with it.
 

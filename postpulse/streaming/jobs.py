@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import posts as ps
+from postpulse.operators.classifiers import load_model
 from postpulse.plans.model_jobs import saved_model_path
 from postpulse.plans.post_jobs import tracked_phrases
 from postpulse.session import fresh_dir, path_in
 from postpulse.sources.store import read_store
 from postpulse.sources.tables import STREAM_POSTS_SCHEMA, stream_source_path, table_path
 from postpulse.streaming import dedupe as dd
+from postpulse.streaming import live as lv
 from postpulse.streaming import scoring as sc
 from postpulse.streaming.sources import append_to_table, read_post_stream, run_to_end
 
@@ -91,3 +93,23 @@ def dedupe_stream_posts_job(spark: SparkSession, data_dir: str, run_dir: str | N
     run_to_end(dd.run_dedupe(post_stream(spark, data_dir), log, path_in(run_dir, "checkpoint"),
                              available_now=True))
     return dd.current_posts(dd.read_log(spark, log))
+
+
+def live_log(spark: SparkSession, data_dir: str, run_dir: str, with_trend: bool) -> None:
+    model = load_model(saved_model_path(spark, data_dir))
+    run_to_end(lv.run_live_log(post_stream(spark, data_dir), model, tracked_phrases(spark, data_dir), run_dir,
+                               with_trend, available_now=True))
+
+
+def live_sentiment_trend_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stored posts and their positive share per ten minutes of writing time, late posts included."""
+    run_dir = run_dir or fresh_dir(spark, "live/trend")
+    live_log(spark, data_dir, run_dir, with_trend=True)
+    return lv.read_trend(spark, run_dir)
+
+
+def score_retweets_in_full_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Each retweet of a stored original, with the sentiment of the original's full text."""
+    run_dir = run_dir or fresh_dir(spark, "live/retweets")
+    live_log(spark, data_dir, run_dir, with_trend=False)
+    return lv.retweets_in_full(lv.read_log(spark, run_dir))
