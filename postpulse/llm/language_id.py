@@ -20,6 +20,7 @@ from postpulse.llm.tables import in_fold, read_documents
 DICTIONARY_BYTES = 110_000
 SAMPLED_TEXTS = 64          # per language, about
 PASSAGE_CHARS = 4000        # taken from each sampled text
+TURNS = 10**18              # far more than documents, so the sample never grows with the table
 CHUNK_BYTES = 4096
 LEVEL = 5
 MIN_MARGIN = 0.02
@@ -27,8 +28,9 @@ UNKNOWN = "und"
 
 
 def letters(text: Column) -> Column:
-    """Lower-cased letters, with one blank for anything between them."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    """Lower-cased letters with their marks and one blank for anything between them; empty without a letter."""
+    found = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    return F.when(found.rlike(r"\p{L}"), found).otherwise(F.when(text.isNotNull(), ""))
 
 
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
@@ -42,9 +44,9 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     counts = {r["lang"]: r["count"] for r in spoken.groupBy("lang").count().collect()}
     if not counts:
         return {}
-    turn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(TURNS))
     share = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items()
-                                        for x in (lang, 1_000_000 * SAMPLED_TEXTS // n)]), F.col("lang"))
+                                        for x in (lang, TURNS * SAMPLED_TEXTS // n)]), F.col("lang"))
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1)
     passage = F.substring(F.col("text"), start.cast("int") + 1, F.lit(PASSAGE_CHARS))
     rows = spoken.where(turn <= share).select("lang", turn.alias("turn"), letters(passage).alias("text"))

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.llm.tables import keep, read_documents
+from postpulse.llm.tables import keep, read_documents, unused_name
 from postpulse.session import fresh_dir
 
 MIN_LINE_CHARS = 10
 BATCHES = 4
+ADDED = ("n_lines", "n_dropped", "kept_share")
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -89,19 +90,21 @@ def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column lists the lines that a document keeps although others hold them."""
     for batch in batches:
-        texts, n_lines, n_dropped = [], [], []
+        texts, n_lines, n_dropped, shares = [], [], [], []
         for doc_id, text, owned in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(),
-                                       batch["_owned"].to_pylist(), strict=True):
+                                       batch.column(-1).to_pylist(), strict=True):
             lines = (text or b"").split(b"\n")
             owned = {None, *(owned or ())}
             left = lines if doc_id is None else [x for x in lines if line_key(x) in owned]
             texts.append(None if text is None else b"\n".join(left).decode(errors="replace"))
             n_lines.append(len(lines))
             n_dropped.append(len(lines) - len(left))
+            shares.append(sum(map(len, left)) / max(1, sum(map(len, lines))) if len(left) < len(lines) else 1.0)
         replaced = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()),
-                    "n_dropped": pa.array(n_dropped, pa.int64())}
-        names = [n for n in batch.schema.names if n != "_owned"] + ["n_lines", "n_dropped"]
+                    "n_dropped": pa.array(n_dropped, pa.int64()), "kept_share": pa.array(shares, pa.float64())}
+        names = [*batch.schema.names[:-1], *ADDED]
         yield pa.RecordBatch.from_arrays([replaced.get(n, batch[n] if n in batch.schema.names else None)
                                           for n in names], names=names)
 
@@ -112,30 +115,32 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     Lines are equal if they match without surrounding ASCII white space and with
     A-Z lower-cased.  A line found in several documents stays, each time it
     occurs, in the one with the smallest ``doc_id``.  All columns are returned,
-    with ``text`` rejoined and ``n_lines`` (before) and ``n_dropped`` added or
-    replaced.  Null and empty texts have one empty line and stay as they are.
+    with ``text`` rejoined and ``n_lines`` (before), ``n_dropped`` and ``kept_share`` (of
+    the text's bytes) added or replaced.  Null and empty texts have one empty line and stay as they are.
     Rows without an id stay whole and claim no line; rows that repeat an id are
     one document.
     """
     spark = docs.sparkSession
-    docs = docs.drop("n_lines", "n_dropped")
+    docs = docs.drop(*ADDED)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     cuts = texts.agg(F.percentile_approx(
         "doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
     lines = keep(texts.where("doc_id is not null").mapInArrow(_lines_of, "doc_id long, line binary"),
                  "lines")
-    index = LineIndex(spark)
+    index, name = LineIndex(spark), unused_name(docs, "owned")
     bounds = [None, *sorted(set(cuts)), None]
-    for low, high in zip(bounds, bounds[1:], strict=False):
-        batch = lines if low is None else lines.where(F.col("doc_id") > low)
-        index.add(batch if high is None else batch.where(F.col("doc_id") <= high))
-    owned = keep(reduce(DataFrame.union, index.runs()).groupBy("doc_id").agg(
-        F.collect_list("line").alias("_owned")), "owned_lines")
-    index.close()
+    try:
+        for low, high in zip(bounds, bounds[1:], strict=False):
+            batch = lines if low is None else lines.where(F.col("doc_id") > low)
+            index.add(batch if high is None else batch.where(F.col("doc_id") <= high))
+        owned = keep(reduce(DataFrame.union, index.runs()).groupBy("doc_id").agg(
+            F.collect_list("line").alias(name)), "owned_lines")
+    finally:
+        index.close()
     schema = T.StructType([*docs.schema, T.StructField("n_lines", T.LongType()),
-                           T.StructField("n_dropped", T.LongType())])
+                           T.StructField("n_dropped", T.LongType()), T.StructField("kept_share", T.DoubleType())])
     return docs.withColumn("text", F.col("text").cast("binary")).join(
-        owned.hint("shuffle_hash"), "doc_id", "left").select(*docs.columns, "_owned").mapInArrow(_drop_lines, schema)
+        owned.hint("shuffle_hash"), "doc_id", "left").select(*docs.columns, name).mapInArrow(_drop_lines, schema)
 
 
 def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

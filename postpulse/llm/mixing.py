@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.tables import keep, number_table, read_documents, word_count
+from postpulse.llm.tables import keep, number_table, read_documents, unused_name, word_count
 from postpulse.llm.words import mix, word_spans
 
 WEIGHTS = (3, 1, 2)
 SIZE_PERCENT = 150
 MAX_REPEATS = 2
-BLOCK_WORDS = 256
+BLOCK_WORDS = 256           # at most; a small source has 100 blocks or more, as far as it has words
+LEAST_BLOCKS = 100
 SHARDS = 64
 CHUNKS = 1024               # parts in which the words of one source are counted
 
@@ -130,12 +131,13 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, size_percent:
     held = {r["source"]: r["size"] for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(held, weights, size_percent)
     names = list(targets)
-    blocks = [-(-held[n] // block_words) for n in names]
+    lengths = [max(1, min(block_words, held[n] // LEAST_BLOCKS)) for n in names]
+    blocks = [-(-held[n] // length) for n, length in zip(names, lengths, strict=True)]
     owed = [min(MAX_REPEATS * b, round(targets[n] * b / max(1, held[n])))
             for n, b in zip(names, blocks, strict=True)]
     about = spark.createDataFrame(
-        [(n, i, held[n], float(targets[n])) for i, n in enumerate(names)],
-        "source string, source_no long, source_size long, target double")
+        [(n, i, held[n], float(targets[n]), lengths[i]) for i, n in enumerate(names)],
+        "source string, source_no long, source_size long, target double, length long")
 
     docs = sizes.join(F.broadcast(about.withColumnRenamed("source", "of")),
                       F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn(
@@ -149,14 +151,13 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, size_percent:
     start = F.col("before") + F.sum("size").over(running) - F.col("size")
     docs = keep(docs.join(chunks, ["source_no", "chunk"]).withColumn("start", start), "placed")
 
-    end, block = F.col("start") + F.col("size"), F.col("block")
+    end, block, length = F.col("start") + F.col("size"), F.col("block"), F.col("length")
     pieces = docs.where("size > 0").select(
-        "doc_id", "source_no", "start", "size",
-        F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block")
+        "doc_id", "source_no", "start", "size", "length",
+        F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((end - 1) / length))).alias("block")
     ).select("doc_id", "source_no", "block",
-             (F.greatest("start", block * block_words) - F.col("start")).alias("first"),
-             (F.least(end, (block + 1) * block_words)
-              - F.greatest("start", block * block_words)).alias("words"))
+             (F.greatest("start", block * length) - F.col("start")).alias("first"),
+             (F.least(end, (block + 1) * length) - F.greatest("start", block * length)).alias("words"))
     taken = keep(pieces.join(_slots(spark, blocks, owed, shards, seed), ["source_no", "block"])
                  .select("doc_id", "first", "words", "shard"), "taken")
     per_doc = taken.groupBy("doc_id").agg(F.sum("words").alias("taken"))
@@ -177,9 +178,10 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def _taken_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column lists the pieces that the mix takes."""
     for batch in batches:
         rows, texts = [], []
-        for row, (text, pieces) in enumerate(zip(batch["text"].to_pylist(), batch["_pieces"].to_pylist(),
+        for row, (text, pieces) in enumerate(zip(batch["text"].to_pylist(), batch.column(-1).to_pylist(),
                                                  strict=True)):
             starts, ends = word_spans(text)
             uses: list[list[tuple[int, int]]] = []
@@ -195,7 +197,7 @@ def _taken_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for copy in uses:
                 rows.append(row)
                 texts.append(b"\n".join(text[starts[a]:ends[b - 1]] for a, b in copy).decode(errors="replace"))
-        kept = batch.drop_columns(["_pieces"]).take(pa.array(rows, pa.int64()))
+        kept = batch.select(list(range(batch.num_columns - 1))).take(pa.array(rows, pa.int64()))
         yield kept.set_column(kept.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
 
@@ -208,9 +210,11 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     part of a mix; rows that repeat an id are treated alike.  Settings are those of ``plan_mix``.
     """
     _, taken = plan_mix(document_sizes(docs), **settings)
-    pieces = taken.groupBy("doc_id").agg(F.collect_list(F.struct("first", "words")).alias("_pieces"))
+    name = unused_name(docs, "pieces")
+    pieces = taken.groupBy("doc_id").agg(F.collect_list(F.struct("first", "words")).alias(name))
     texts = docs.withColumn("text", F.col("text").cast("binary"))
-    mixed = texts.join(pieces.hint("shuffle_hash"), "doc_id").select(*docs.columns, "_pieces").mapInArrow(_taken_texts, docs.schema)
+    mixed = texts.join(pieces.hint("shuffle_hash"), "doc_id").select(*docs.columns, name).mapInArrow(
+        _taken_texts, docs.schema)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else mixed
 

@@ -80,9 +80,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 17) -
     rows get different slots.  Input columns named ``shard`` or ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot")
-    columns = docs.columns
     blocks = max(LEAST_BLOCKS, math.ceil(docs.count() / ROWS_PER_BLOCK))
-    rows = docs.withColumn("_row", F.xxhash64(*columns)).withColumn("_block", _part(seed, blocks))
+    rows = docs.select(F.struct("*").alias("_doc"), F.xxhash64(*docs.columns).alias("_row"))
+    rows = rows.withColumn("_block", _part(seed, blocks))
     sizes = dict(rows.groupBy("_block").count().collect())
     counts = transfer_counts([sizes.get(b, 0) for b in range(blocks)], shards, seed)
     bounds = [list(np.cumsum(sent).tolist()) for sent in counts]
@@ -98,7 +98,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 17) -
               for s in range(shards)]
     in_bin = Window.partitionBy("shard", "_bin").orderBy(_turn(seed + 3), "_row")
     slot = F.get(F.get(number_table(starts), F.col("shard")), F.col("_bin")) + F.row_number().over(in_bin) - 1
-    return placed.withColumn("slot", slot).select(*columns, "shard", "slot")
+    return placed.withColumn("slot", slot).select("_doc.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:

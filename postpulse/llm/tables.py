@@ -35,6 +35,14 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from all columns."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def number_table(values: list[list[int]]) -> Column:
     """A small table of whole numbers, held by the driver, as one literal of the plan."""
     return F.from_json(F.lit(json.dumps(values)), "array<array<bigint>>")

@@ -148,9 +148,12 @@ def toxic_spellings(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarr
     return found
 
 
-def _passages(rows: np.ndarray, tag: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The surroundings of toxic words, or the beginning of a text without any."""
-    marked = np.flatnonzero(tag)
+def _passages(rows: np.ndarray, listed: np.ndarray, toxic: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The surroundings of all suspicious words, tagged toxic in toxic documents only.
+
+    A text without any gives its beginning, as a sample of ordinary words.
+    """
+    tag, marked = listed & toxic, np.flatnonzero(listed)
     if not len(marked):
         yield rows[:4 * CONTEXT], tag[:4 * CONTEXT]
     for group in np.split(marked, np.flatnonzero(np.diff(marked) > 2 * CONTEXT) + 1) if len(marked) else ():
@@ -164,7 +167,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray) -> Tagger:
     if not len(spellings):
         return Tagger(spellings, np.empty(0), -8.0, 0.0, np.array([-4.0, 0.0, 0.0]))
     passages = [passage for rows, label in zip(documents, labels, strict=True) if len(rows) for passage in
-                _passages(rows, np.isin(rows, spellings).any(axis=1) & bool(label))]
+                _passages(rows, np.isin(rows, spellings).any(axis=1), bool(label))]
     lengths = np.array([len(tag) for _, tag in passages])
     rows = np.concatenate([rows for rows, _ in passages])
     tag = np.concatenate([tag for _, tag in passages]).astype(float)
