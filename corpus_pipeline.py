@@ -28,8 +28,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that an earlier document holds, and documents of which nothing is left."""
-    cleaned = drop_repeated_lines(docs).where("trim(text) <> ''")
+    """Drop lines that an earlier document holds, and documents of which a fifth or less is left.
+
+    What is left of a near copy are its few changed lines, which resemble nothing any more; the next
+    stage couldn't find it.
+    """
+    cleaned = drop_repeated_lines(docs).where(
+        F.col("text").rlike(r"[^\x20\x09-\x0D]") & (F.col("kept_share") > (100 - NEAR_COPY_PERCENT) / 100))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
