@@ -45,8 +45,8 @@ BLOCK = 512                     # ids in a block
 COMMON = BLOCK * 9 // 10        # ids of a block that the packed width must fit
 IDS_AT_ONCE = 1024 * BLOCK      # ids packed or unpacked together
 IDS_PER_FILE = 1 << 26
-BYTES_AT_ONCE = 8 << 20         # of text encoded together
-KNOWN_WORDS = 200_000           # words whose ids a Python worker remembers, once or twice as many
+BYTES_AT_ONCE = 2 << 20         # of text encoded together
+KNOWN_WORDS = 120_000           # words whose ids a Python worker remembers, once or twice as many
 WORDS_AT_ONCE = 200             # new words encoded as one text
 END_ID = 2
 
@@ -351,7 +351,8 @@ class WordTokenizer:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         taken = sizes[order]
         stops = np.cumsum(taken)
-        places = np.repeat((np.cumsum(sizes) - sizes)[order] - (stops - taken), taken) + np.arange(taken.sum())
+        places = np.repeat((np.cumsum(sizes) - sizes)[order] - (stops - taken), taken)
+        places += np.arange(len(places))
         return (np.frombuffer(b"".join(ids), "<u4")[places],
                 np.diff(stops[ends + np.arange(len(ends))], prepend=0))
 
