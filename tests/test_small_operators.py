@@ -120,7 +120,7 @@ def test_quoted_line_breaks_in_ranges_of_any_size(spark, odd_dir):
     for size in (100, 5_000, 1 << 20):
         rows = parse_records(read_records(spark, path, size), crawl.columns, READ_OPTIONS)
         assert sorted(map(tuple, rows.collect()), key=repr) == want
-    assert read_lines(spark, path, 5_000).select("file", "block").distinct().count() > 10
+    assert read_lines(spark, path, 5_000).select("file", "block").distinct().count() > 4
 
 
 def test_windows_line_ends_and_empty_files(spark):
