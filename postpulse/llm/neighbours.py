@@ -109,8 +109,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> Dat
     ignored.  Returns ``query_id, rank`` (from 1), ``vec_id, score``, with scores exact on
     the original vectors and ties going to smaller ids.  A query does not find its
     own id.  Rows without an id and vectors that are null, zero, of another length
-    than most, or that hold null or non-finite components take no part.  Rows that repeat
-    an id count once, with the first of their vectors in rising order.
+    than most, or that hold null or non-finite components take no part.  Ids must be
+    unique: rows that repeat one are found as often as they occur.
     """
     spark, result = vectors.sparkSession, "query_id long, rank int, vec_id long, score double"
     x = F.col("embedding")
@@ -122,8 +122,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> Dat
     if lengths is None:
         return spark.createDataFrame([], result)
     dimension = lengths["length"]
-    usable = usable.where(F.size("embedding") == dimension).groupBy("vec_id").agg(
-        F.min(F.struct("embedding", "asks")).alias("v")).select("vec_id", "v.*")
+    usable = usable.where(F.size("embedding") == dimension)
     blocks = max(1, math.ceil(lengths["queries"] / QUERY_BLOCK))
     copies = -(-spark.sparkContext.defaultParallelism // blocks)
 
