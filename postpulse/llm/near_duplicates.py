@@ -5,7 +5,9 @@ equal bins and a bin keeps its smallest hash.  Empty bins borrow from full ones
 along a fixed pseudorandom order (optimal densification).  Bands of bins name
 buckets; within a bucket documents are compared with a few hubs only, so the
 number of compared pairs grows with the number of documents, never with the
-square of a group.  Every link is confirmed on the full shingle sets.
+square of a group.  Where that leaves documents of several groups in a bucket, their
+rarest shingles name the pairs that can still be linked.  Every link is confirmed on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import components
@@ -84,19 +86,94 @@ def _confirm(min_percent: int):
     return run
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of a document and a hub of one of its buckets."""
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [shingle_set(text).view(np.int64) for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["star"], pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "star", "set"])
+
+
+def _buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members (``key, doc_id``) of all buckets with several documents, and the ``hubs`` of each."""
     rows = sketches.where("bands is not null").select(F.explode("bands").alias("key"), "doc_id")
     met = rows.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    shared = keep(rows.join(keep(met.where("least < most").select("key"), "buckets"), "key"),
-                  "bucket_members")
+    members = keep(rows.join(keep(met.where("least < most").select("key"), "buckets"), "key"),
+                   "bucket_members")
     turns = [F.min(F.struct(F.xxhash64(F.lit(i), "key", "doc_id").alias("turn"), "doc_id"))["doc_id"]
              for i in range(1, HUBS)]
-    hubs = keep(shared.groupBy("key").agg(F.array_distinct(
+    return members, keep(members.groupBy("key").agg(F.array_distinct(
         F.array(F.min("doc_id"), *turns)).alias("hubs")), "hubs")
-    pairs = shared.join(hubs, "key").select("doc_id", F.explode("hubs").alias("hub"))
-    return pairs.where("doc_id <> hub").select(
-        F.least("doc_id", "hub").alias("b"), F.greatest("doc_id", "hub").alias("a")).distinct()
+
+
+def _ordered(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("b"), F.greatest(one, other).alias("a")]
+
+
+def _hub_pairs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of a document and a hub of one of its buckets."""
+    pairs = members.join(hubs, "key").select("doc_id", F.explode("hubs").alias("hub"))
+    return pairs.where("doc_id <> hub").select(_ordered("doc_id", "hub")).distinct()
+
+
+def _undecided(members: DataFrame, hubs: DataFrame, stars: DataFrame) -> DataFrame:
+    """Documents whose bucket holds others, of another star, that they weren't compared with."""
+    rest = members.join(hubs, "key").where(~F.array_contains("hubs", F.col("doc_id"))).join(
+        stars, "doc_id", "left").select("key", "doc_id", F.coalesce("star", "doc_id").alias("star"))
+    mixed = rest.groupBy("key").agg(F.min("star").alias("least"), F.max("star").alias("most")).where("least < most")
+    return rest.join(mixed, "key", "left_semi").select("doc_id", "star").distinct()
+
+
+def _rare_pairs(texts: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs ``a, b`` of different stars that can share ``min_percent``, by their rarest shingles.
+
+    Order all shingles from rare to common.  Behind the first one that two sets share they can share
+    no more than what is left of either, so it must stand early in both.  Takes ``doc_id, star, text``.
+    """
+    sets = keep(texts.select("doc_id", "star", "text").mapInArrow(
+        _shingles, "doc_id long, star long, set array<long>").select(
+        "doc_id", "star", F.size("set").cast("long").alias("size"), F.explode("set").alias("shingle")), "open_sets")
+    holders = sets.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    own = Window.partitionBy("doc_id")
+    # Shingles that no other set holds are the rarest; they only move the others back.
+    left = F.count(F.lit(1)).over(own) - F.row_number().over(own.orderBy("holders", "shingle")) + 1
+    early = keep(sets.join(holders, "shingle").withColumn("left", left).where(
+        F.lit(100) * F.col("left") >= F.lit(min_percent) * F.col("size")).drop("holders"), "rare_shingles")
+    # A pair of two stars has a document outside the shingle's largest star, so only those look for others.
+    largest = early.groupBy("shingle", "star").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "star"))["star"].alias("largest"), F.count(F.lit(1)).alias("stars")).where("stars > 1")
+    asking = early.join(largest, "shingle").where("star <> largest").select(
+        "shingle", *[F.col(c).alias(f"own_{c}") for c in ("doc_id", "star", "size", "left")])
+    enough = (100 + min_percent) * F.least("left", "own_left") >= min_percent * (F.col("size") + F.col("own_size"))
+    return asking.join(early, "shingle").where((F.col("star") != F.col("own_star")) & enough).select(
+        _ordered("doc_id", "own_doc_id")).distinct()
+
+
+def _links(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs whose full sets share ``min_percent``."""
+    pairs = keep(pairs, "pairs")
+    needed = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
+    texts = keep(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "pair_texts")
+    return pairs.join(texts.withColumnRenamed("doc_id", "a"), "a").join(
+        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("hub_text")), "b").select(
+        "a", "b", "text", "hub_text").mapInArrow(_confirm(min_percent), "a long, b long")
+
+
+def _linked_groups(classes: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """``doc_id, component`` of all documents with a link."""
+    members, hubs = _buckets(classes)
+    stars = keep(components(_links(_hub_pairs(members, hubs), texts, min_percent)).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("star")), "stars")
+    undecided = keep(_undecided(members, hubs, stars), "undecided")
+    if undecided.isEmpty():
+        return stars.withColumnRenamed("star", "component")
+    open_texts = texts.join(undecided, "doc_id").dropDuplicates(["doc_id"])
+    links = _links(_rare_pairs(open_texts, min_percent), texts, min_percent)
+    ends = [undecided.select(F.col("doc_id").alias(c), F.col("star").alias(f"{c}_star")) for c in "ab"]
+    joined = components(links.join(ends[0], "a").join(ends[1], "b").select(
+        F.col("a_star").alias("a"), F.col("b_star").alias("b"))).withColumnRenamed("node", "star")
+    alone = joined.join(stars, "star", "left_anti").select(F.col("star").alias("doc_id"), "star")
+    return stars.union(alone).join(joined, "star", "left").select(
+        "doc_id", F.coalesce("component", "star").alias("component"))
 
 
 def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -115,14 +192,7 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
     # Equal sets are one class; its smallest document stands for all of them.
     classes = keep(sketches.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "classes")
-    pairs = keep(_candidates(classes), "pairs")
-    needed = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
-    texts = keep(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "pair_texts")
-    with_texts = pairs.join(texts.withColumnRenamed("doc_id", "a"), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("hub_text")), "b")
-    links = with_texts.select("a", "b", "text", "hub_text").mapInArrow(
-        _confirm(min_percent), "a long, b long")
-    groups = components(links).select(F.col("node").alias("doc_id"), "component")
+    groups = _linked_groups(classes, texts, min_percent)
     labels = keep(classes.select("set_id", "doc_id").join(groups, "doc_id", "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component")), "labels")
     found = sketches.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")

@@ -9,6 +9,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -78,6 +79,29 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_links_that_no_hub_shares_are_found(spark):
+    rng = random.Random(8)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for i in range(500):                            # each resembles all others, and one of them closely
+        words = list(base)
+        for at in rng.sample(range(200), 5):
+            words[at] = f"own{i}"
+        near = list(words)
+        near[rng.randrange(200)] = "changed"
+        texts += [" ".join(words), " ".join(near)]
+    sets = [shingles(t) for t in texts]
+    component = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        both = len(sets[a] & sets[b])
+        if component[a] != component[b] and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+            old, new = sorted((component[a], component[b]), reverse=True)
+            component = [new if c == old else c for c in component]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert got == dict(enumerate(component))
+    assert len(set(component)) > 300
+
+
 def test_pipeline_drops_copies_that_share_four_fifths(spark):
     words = sentence(random.Random(6), 100).split()
     changed = [{30: "changed", 70: "words"}.get(i, w) for i, w in enumerate(words)]
