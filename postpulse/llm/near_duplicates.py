@@ -28,6 +28,7 @@ from postpulse.llm.words import mix, same_share, shingle_set
 BANDS = 24
 BINS_PER_BAND = 5
 HUBS = 4
+PART = 256                  # holders of a common shingle that one key of a join takes
 MIN_PERCENT = 85
 
 _BINS = BANDS * BINS_PER_BAND
@@ -140,12 +141,19 @@ def _rare_pairs(texts: DataFrame, min_percent: int) -> DataFrame:
         F.lit(100) * F.col("left") >= F.lit(min_percent) * F.col("size")).drop("holders"), "rare_shingles")
     # A pair of two stars has a document outside the shingle's largest star, so only those look for others.
     largest = early.groupBy("shingle", "star").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
-        F.max(F.struct("n", "star"))["star"].alias("largest"), F.count(F.lit(1)).alias("stars")).where("stars > 1")
-    asking = early.join(largest, "shingle").where("star <> largest").select(
-        "shingle", *[F.col(c).alias(f"own_{c}") for c in ("doc_id", "star", "size", "left")])
+        F.max(F.struct("n", "star"))["star"].alias("largest"), F.count(F.lit(1)).alias("stars"),
+        F.sum("n").alias("n")).where("stars > 1")
+    # The holders of a common shingle are dealt into parts; every two parts meet under a key of their own.
+    parts = F.ceil(F.col("n") / PART)
+    every = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    holding = early.join(largest, "shingle").withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
+    asking = holding.where("star <> largest").select(
+        "shingle", F.col("part").alias("own_part"), every.alias("part"),
+        *[F.col(c).alias(f"own_{c}") for c in ("doc_id", "star", "size", "left")])
+    asked = holding.select("shingle", "part", every.alias("own_part"), "doc_id", "star", "size", "left")
     enough = (100 + min_percent) * F.least("left", "own_left") >= min_percent * (F.col("size") + F.col("own_size"))
-    return asking.join(early, "shingle").where((F.col("star") != F.col("own_star")) & enough).select(
-        _ordered("doc_id", "own_doc_id")).distinct()
+    return asking.join(asked, ["shingle", "part", "own_part"]).where(
+        (F.col("star") != F.col("own_star")) & enough).select(_ordered("doc_id", "own_doc_id")).distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
