@@ -207,3 +207,26 @@ def test_boosted_trees_fit_and_predict(spark, small_dir):
     model = clf.train(prepared.part("train"), prepared.terms, clf.boosted_trees(max_iter=2), idf=prepared.idf)
     predictions = clf.score(prepared.part("train"), model, keep=["post_id"])
     assert {r.prediction for r in predictions.select("prediction").distinct().collect()} <= {0.0, 1.0}
+
+
+def test_texts_are_split_once_per_fit(spark):
+    # Made-up posts for the test.
+    posts = spark.createDataFrame(POLARITY, "target string, text string")
+    terms = fx.vocabulary_list(fx.fit_vocabulary(fx.with_tokens(posts)))
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    for classifier in (clf.linear_svc(max_iter=3), clf.random_forest(num_trees=2)):
+        before = seen.value
+        clf.train(posts.withColumn("text", counted("text")), terms, classifier, idf=[1.0] * len(terms))
+        assert seen.value - before == len(POLARITY)
+
+
+def test_tree_partitions_are_bounded_in_cells(spark):
+    rows = spark.range(8).repartition(2)
+    assert clf.tree_partitions(rows, 100, 300).rdd.getNumPartitions() == 1
+    assert clf.tree_partitions(rows, 1_000_000, 640).rdd.getNumPartitions() == 10
