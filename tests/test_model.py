@@ -230,3 +230,15 @@ def test_tree_partitions_are_bounded_in_cells(spark):
     rows = spark.range(8).repartition(2)
     assert clf.tree_partitions(rows, 100, 300).rdd.getNumPartitions() == 1
     assert clf.tree_partitions(rows, 1_000_000, 640).rdd.getNumPartitions() == 10
+
+
+def test_compared_classifiers_share_their_features(spark, small_dir, monkeypatch):
+    made = []
+    features = clf.training_features
+    monkeypatch.setattr(clf, "training_features", lambda *a, **k: made.append(1) or features(*a, **k))
+    monkeypatch.setattr(model_jobs, "_FITTED", {})
+    trees = clf.boosted_trees
+    monkeypatch.setattr(clf, "boosted_trees", lambda: trees(max_iter=2))
+    rows = model_jobs.compare_classifiers_job(spark, small_dir).collect()
+    assert [r.model for r in rows] == list(clf.CLASSIFIER_NAMES)
+    assert len(made) == 1 and len({r.n_validation for r in rows}) == 1
