@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from postpulse.llm.tables import read_documents
 
 SPACE = "▁"             # stands for a blank in pieces
-SLICE_CHARS = 3_000_000     # characters of text encoded at once, to bound memory
+SLICE_CHARS = 500_000       # characters of text encoded at once, to bound memory
 KNOWN_WORDS = 1_000_000     # encoded words remembered by a Python worker
 KNOWN_PAIRS = 2_000_000     # pairs of pieces checked for further merging, likewise
 

@@ -324,3 +324,10 @@ def test_pipeline_runs_through(spark, docs, none):
             columns, table = table.columns, stage(spark, table, "")
             assert table.columns[:len(columns)] == columns
         assert table.where("not decoded <=> text").count() == 0
+
+
+def test_pieces_are_encoded_in_small_slices():
+    sizes = [2_000] * 2_000 + [900_000, 10]
+    slices = list(pieces._slices(sizes))
+    assert [i for part in slices for i in range(part.start, part.stop)] == list(range(len(sizes)))
+    assert all(sum(sizes[part]) <= 500_000 or part.stop - part.start == 1 for part in slices)
