@@ -12,7 +12,6 @@ import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
@@ -140,6 +139,7 @@ def train_sentiment_model_job(spark: SparkSession, data_dir: str, models: str |
 
 REG_PARAMS = (0.01, 0.1, 1.0)
 FOLDS = 3
+ROWS_FITTED_AT_ONCE = 20_000_000
 
 
 def tune_sentiment_model_job(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
@@ -152,23 +152,24 @@ def tune_sentiment_model_job(spark: SparkSession, data_dir: str, models: str | N
     """
     prepared = prepared_corpus(spark, data_dir)
     fold = split_bucket() % FOLDS
-    folds = [learn_terms(prepared.part("train").where(fold != held_out)) for held_out in range(FOLDS)]
-
-    def try_out(trial: tuple[float, int]) -> tuple[int, int]:
-        reg_param, held_out = trial
-        known, rest = folds[held_out], prepared.part("train").where(fold != held_out)
-        model = clf.train(rest, known.terms, clf.linear_svc(reg_param=reg_param), n_rows=known.n_train, idf=known.idf)
-        found = accuracy(clf.score(prepared.part("train").where(fold == held_out), model, ["label"])).first()
-        return found.n_total, found.n_correct
-
-    # Each solver step is one short job, so the fits run side by side to keep the cores busy.
-    trials = list(product(REG_PARAMS, range(FOLDS)))
-    with ThreadPoolExecutor(len(trials)) as pool:
-        found = list(zip(trials, pool.map(inheritable_thread_target(spark)(try_out), trials)))
-    for known in folds:
+    found = []
+    for held_out in range(FOLDS):
+        rest = prepared.part("train").where(fold != held_out)
+        known = learn_terms(rest)
+        with clf.training_features(rest, known.terms, idf=known.idf) as features:
+            def try_out(reg_param: float) -> tuple[float, int, int]:
+                model = features.fit(clf.linear_svc(reg_param=reg_param))
+                got = accuracy(clf.score(prepared.part("train").where(fold == held_out), model, ["label"])).first()
+                return reg_param, got.n_total, got.n_correct
+
+            # On a small corpus each solver step is one short job, so the fits run side by side to keep the
+            # cores busy.  On a large one each keeps them busy alone, and together they would not fit in memory.
+            at_once = min(len(REG_PARAMS), max(1, ROWS_FITTED_AT_ONCE // max(1, known.n_train)))
+            with ThreadPoolExecutor(at_once) as pool:
+                found += pool.map(inheritable_thread_target(spark)(try_out), REG_PARAMS)
         known.vocabulary.unpersist()
-    n_scored = {r: sum(n for (reg_param, _), (n, _) in found if reg_param == r) for r in REG_PARAMS}
-    n_correct = {r: sum(n for (reg_param, _), (_, n) in found if reg_param == r) for r in REG_PARAMS}
+    n_scored = {r: sum(n for reg_param, n, _ in found if reg_param == r) for r in REG_PARAMS}
+    n_correct = {r: sum(n for reg_param, _, n in found if reg_param == r) for r in REG_PARAMS}
     chosen = max(REG_PARAMS, key=lambda reg_param: (n_correct[reg_param], reg_param))
     model = clf.train(prepared.part("train"), prepared.terms, clf.linear_svc(reg_param=chosen),
                       n_rows=prepared.n_train, idf=prepared.idf)

@@ -150,3 +150,11 @@ def test_tuning_scores_every_training_row_once(spark, small_dir, monkeypatch):
     share = train.part("train").agg(F.avg((F.col("target") == "4").cast("int"))).first()[0]
     assert best.accuracy_pct > 100 * share
     assert model_jobs.newest_version(spark, models)
+
+
+def test_tuning_works_out_features_once_per_fold(spark, small_dir, monkeypatch):
+    made, features, fit = [], model_jobs.clf.training_features, model_jobs.clf.linear_svc
+    monkeypatch.setattr(model_jobs.clf, "training_features", lambda *a, **k: made.append(1) or features(*a, **k))
+    monkeypatch.setattr(model_jobs.clf, "linear_svc", lambda reg_param: fit(max_iter=2, reg_param=reg_param))
+    model_jobs.tune_sentiment_model_job(spark, small_dir, fresh_dir(spark, "test/tuned_once")).collect()
+    assert len(made) == model_jobs.FOLDS + 1    # and once for the chosen model
