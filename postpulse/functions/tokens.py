@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The model splits lower-cased text at each single white-space character
 # (space, tab, line feed, carriage return, form feed, vertical tab).
 SPLIT_PATTERN = r"[ \t\n\x0B\f\r]"
-TRAILING_WHITESPACE_PATTERN = r"[ \t\n\x0B\f\r]+\z"
+WHITESPACE = " \t\n\x0b\f\r"
 
 # Keyword matching reads whole tokens: an optional '#' or '@', then letters,
 # digits and underscores.
@@ -24,7 +24,7 @@ def tokenize(text: Column) -> Column:
     stays attached.  Null stays null.
     """
     lowered = F.lower(text)
-    body = F.regexp_replace(lowered, TRAILING_WHITESPACE_PATTERN, "")
+    body = F.rtrim(lowered, F.lit(WHITESPACE))
     split = F.split(body, SPLIT_PATTERN, -1)
     only_space = (F.length(lowered) > 0) & (F.length(body) == 0)
     return F.when(only_space, F.array().cast("array<string>")).otherwise(split)
@@ -33,7 +33,8 @@ def tokenize(text: Column) -> Column:
 def tokenize_sql(column_name: str) -> str:
     """The same split as :func:`tokenize`, as a SQL expression text."""
     lowered = f"lower({column_name})"
-    body = f"regexp_replace({lowered}, '{_sql(TRAILING_WHITESPACE_PATTERN)}', '')"
+    ends = "".join(f"\\u{ord(c):04x}" for c in WHITESPACE)
+    body = f"trim(TRAILING '{ends}' FROM {lowered})"
     return (
         f"CASE WHEN length({lowered}) > 0 AND length({body}) = 0 "
         f"THEN CAST(array() AS array<string>) "

@@ -30,19 +30,19 @@ def term_statistics(corpus: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Per term: occurrences (``total_count``) and rows holding it (``doc_count``).
 
     Each row contributes its tokens once each to the total and its distinct
-    tokens once each to the document count, in a single explode, so no row id
+    tokens once each to the document count, in a single pass, so no row id
     and no per-row shuffle is needed.
     """
     tokens = F.col(tokens_col)
-    marks = F.concat(
-        F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
-        F.transform(F.array_distinct(tokens),
-                    lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))),
-    )
-    return (corpus.select(F.explode(marks).alias("m"))
-                  .groupBy(F.col("m.term").alias("term"))
-                  .agg(F.sum("m.occ").cast("bigint").alias("total_count"),
-                       F.sum("m.doc").cast("bigint").alias("doc_count")))
+    # Two plain explodes, of both lists and then of their terms, are compiled; a lambda per token is not.
+    lists = F.explode(F.array(
+        F.struct(tokens.alias("terms"), F.lit(1).alias("occ"), F.lit(0).alias("doc")),
+        F.struct(F.array_distinct(tokens).alias("terms"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
+    return (corpus.select(lists.alias("l"))
+                  .select(F.explode("l.terms").alias("term"), "l.occ", "l.doc")
+                  .groupBy("term")
+                  .agg(F.sum("occ").cast("bigint").alias("total_count"),
+                       F.sum("doc").cast("bigint").alias("doc_count")))
 
 
 def first_terms(terms: DataFrame, n: int) -> DataFrame:

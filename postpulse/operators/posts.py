@@ -48,6 +48,12 @@ def filter_keywords(df: DataFrame, phrases: DataFrame, text_col: str = "text") -
     return df.select("*", hit.alias("_hit")).filter(F.col("_hit")).drop("_hit")
 
 
+def is_tracked(phrases: DataFrame, text_col: str = "text") -> Column:
+    """Whether :func:`filter_keywords` keeps a row."""
+    listed = listed_phrases(phrases)
+    return F.size(matched_phrases(F.col(text_col), listed)) > 0 if listed else F.lit(True)
+
+
 def place_json(place_col: str = "place") -> Column:
     """The place as a JSON object text, or null when there is no place."""
     return F.when(F.col(place_col).isNotNull(), F.to_json(F.col(place_col)))

@@ -12,9 +12,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import clean_text, is_kept
 from postpulse.operators import classifiers as clf
 from postpulse.operators import posts as ps
-from postpulse.operators.cleaning import clean, with_original
 from postpulse.operators.results import POSITIVE
 from postpulse.operators.retweets import retweets_of_known_posts, trace_originals
 from postpulse.session import path_in
@@ -34,15 +34,19 @@ def window_start(time: Column) -> Column:
 
 
 def scored_deliveries(posts: DataFrame, model: PipelineModel, phrases: DataFrame) -> DataFrame:
-    """Each delivery once; those that the scoring stream stores carry their ``text`` and ``sentiment``."""
-    due = ps.filter_keywords(ps.filter_language(posts), phrases).select(*FACTS, "text")
-    scored = clf.score(clean(with_original(due)), model, [*FACTS, "orig_text"]).select(
-        *FACTS, F.col("orig_text").alias("text"), F.col("prediction").cast("string").alias("sentiment"))
-    result = F.struct("sentiment", "text")
-    rows = posts.select(*FACTS, F.lit(None).cast(scored.select(result).schema[0].dataType).alias("result")).union(
-        scored.select(*FACTS, result))
-    return rows.groupBy(*FACTS).agg(F.max("result").alias("result")).select(
-        *FACTS, "result.text", "result.sentiment",
+    """Every delivery; those that the scoring stream stores carry their ``text`` and ``sentiment``.
+
+    The others go through the model without a text, which costs little and keeps each row
+    where it is: no second read, no shuffle.
+    """
+    due = F.when(ps.is_language() & ps.is_tracked(phrases), F.col("text"))
+    # One-element explodes, so that matching and cleaning run once per row.
+    marked = posts.select(*FACTS, F.explode(F.array(due)).alias("orig_text"))
+    cleaned = marked.select("*", F.explode(F.array(clean_text(F.col("orig_text")))).alias("text"))
+    scored = clf.score(cleaned, model, [*FACTS, "orig_text", is_kept(F.col("text")).alias("kept")])
+    return scored.select(
+        *FACTS, F.when(F.col("kept"), F.col("orig_text")).alias("text"),
+        F.when(F.col("kept"), F.col("prediction").cast("string")).alias("sentiment"),
         F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int")).alias("day"))
 
 

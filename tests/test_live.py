@@ -50,6 +50,15 @@ def test_restarts_and_late_posts_leave_the_same_result(spark, mid_dir, stored):
                for r in full)
 
 
+def test_a_delivery_is_scored_where_it_is_read(spark, mid_dir):
+    model, phrases = load_model(model_jobs.saved_model_path(spark, mid_dir)), post_jobs.tracked_phrases(spark, mid_dir)
+    posts = spark.read.parquet(f"{mid_dir}/stream_posts.parquet")
+    scored = lv.scored_deliveries(posts, model, phrases)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
+    assert scored.count() == posts.count()
+
+
 def test_probabilities_rise_with_the_margin(spark, mid_dir):
     scored = sorted(confidence_jobs.score_with_probability_job(spark, mid_dir).collect(), key=lambda r: r.margin)
     assert len(scored) == model_jobs.score_posts_job(spark, mid_dir).count()
