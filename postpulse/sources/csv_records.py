@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 16 << 20
 RANGE = ["file", "block"]
 
 
@@ -134,4 +134,7 @@ def parse_records(records: DataFrame, names: list[str], options: dict[str, str])
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
     text = F.regexp_replace("record", "\r$", "")
     fields = F.from_csv(text, schema.toDDL(), options)
-    return records.where("not header and record not in ('', '\r')").select(fields.alias("f")).select("f.*")
+    # The fields come out of a one-element explode: a filter on one of them can't be pushed
+    # below it, which would parse each record twice.
+    return records.where("not header and record not in ('', '\r')").select(
+        F.explode(F.array(fields)).alias("f")).select("f.*")

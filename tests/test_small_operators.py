@@ -123,6 +123,13 @@ def test_quoted_line_breaks_in_ranges_of_any_size(spark, odd_dir):
     assert read_lines(spark, path, 5_000).select("file", "block").distinct().count() > 4
 
 
+def test_a_record_is_parsed_once(spark):
+    records = spark.createDataFrame([('1,"a\nb"', False), ("2,", False)], "record string, header boolean")
+    rows = parse_records(records, ["id", "text"], {**READ_OPTIONS, "multiLine": "true"}).where("text is not null")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+    assert rows.collect() == [("1", "a\nb")]
+
+
 def test_windows_line_ends_and_empty_files(spark):
     folder = tempfile.mkdtemp(prefix="postpulse-csv-")
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as fh:
