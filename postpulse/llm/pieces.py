@@ -30,8 +30,9 @@ from postpulse.llm.tables import read_documents
 
 SPACE = "▁"             # stands for a blank in pieces
 SLICE_CHARS = 500_000       # characters of text encoded at once, to bound memory
-KNOWN_WORDS = 1_000_000     # encoded words remembered by a Python worker
-KNOWN_PAIRS = 2_000_000     # pairs of pieces checked for further merging, likewise
+NEW_CHARS = 100_000         # characters of new words laid end to end at once, likewise
+KNOWN_WORDS = 200_000       # encoded words remembered by a Python worker
+KNOWN_PAIRS = 500_000       # pairs of pieces checked for further merging, likewise
 
 
 def _word_pattern(characters: set[str]) -> re.Pattern:
@@ -209,8 +210,9 @@ class Encoder:
         if len(self.pairs) > KNOWN_PAIRS:
             self.pairs.clear()
         words = [self.words_of(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if new := {word for found in words for word in found if word not in self.known}:
-            self._relax(list(new))
+        new = list({word for found in words for word in found if word not in self.known})
+        for part in _slices([len(word) + 1 for word in new], NEW_CHARS) if new else ():
+            self._relax(new[part])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.int32) for w in words]
 
 
@@ -226,11 +228,11 @@ def encoder_for(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
-def _slices(sizes: list[int]) -> Iterator[slice]:
-    """Ranges of rows that hold up to ``SLICE_CHARS``, or one longer text."""
+def _slices(sizes: list[int], most: int = SLICE_CHARS) -> Iterator[slice]:
+    """Ranges of texts or words that hold up to ``most`` characters, or one longer text."""
     start, held = 0, 0
     for row, size in enumerate(sizes):
-        if held and held + size > SLICE_CHARS:
+        if held and held + size > most:
             yield slice(start, row)
             start, held = row, 0
         held += size

@@ -331,3 +331,15 @@ def test_pieces_are_encoded_in_small_slices():
     slices = list(pieces._slices(sizes))
     assert [i for part in slices for i in range(part.start, part.stop)] == list(range(len(sizes)))
     assert all(sum(sizes[part]) <= 500_000 or part.stop - part.start == 1 for part in slices)
+
+
+def test_new_words_are_laid_out_in_small_parts(monkeypatch):
+    vocabulary = pieces.Vocabulary.read(pieces.default_model())
+    texts = [" ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)), "", "short"]
+    want = pieces.Encoder(vocabulary).encode(texts)
+    encoder, sizes = pieces.Encoder(vocabulary), []
+    monkeypatch.setattr(pieces, "NEW_CHARS", 1_000)
+    relax = encoder._relax
+    monkeypatch.setattr(encoder, "_relax", lambda words: (sizes.append(sum(len(w) + 1 for w in words)), relax(words)))
+    assert all(np.array_equal(a, b) for a, b in zip(encoder.encode(texts), want, strict=True))
+    assert len(sizes) > 1 and max(sizes) <= 1_000
