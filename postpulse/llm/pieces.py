@@ -4,7 +4,7 @@ For a byte-pair model with byte fallback, whose pieces never join letters with
 anything but blanks before them, so that texts can be encoded word by word.  A batch
 of texts is reduced to its distinct words, these are laid end to end and indexed by a suffix array, and every piece of the vocabulary
 is looked up in it by binary search.  The occurrences are edges over the
-text; sorted by where they end, they are relaxed from left to right.  An edge
+text; they are relaxed from left to right, in all words at once.  An edge
 is taken if byte-pair merging would leave its piece and the piece before it as they
 are.  Exactly one edge into every position passes, so the path found is the
 encoding that merging pair by pair would give.
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -32,7 +31,7 @@ SPACE = "▁"             # stands for a blank in pieces
 SLICE_CHARS = 500_000       # characters of text encoded at once, to bound memory
 NEW_CHARS = 100_000         # characters of new words laid end to end at once, likewise
 KNOWN_WORDS = 200_000       # encoded words remembered by a Python worker
-KNOWN_PAIRS = 500_000       # pairs of pieces checked for further merging, likewise
+PAIR_SLOTS = 1 << 20        # places for pairs of pieces already checked for further merging, likewise
 
 
 def _word_pattern(characters: set[str]) -> re.Pattern:
@@ -77,10 +76,10 @@ class Vocabulary:
                 p.replace(SPACE, " ").encode() if kind == "n" else b""
                 for p, kind in zip(self.pieces, self.kinds, strict=True)]
 
-    def merge(self, text: str) -> list[str]:
-        """Merge neighbours with the best-scored piece first, leftmost of equals."""
+    def merge(self, text: str, least: int = 1) -> list[str]:
+        """Merge neighbours with the best-scored piece first, leftmost of equals, until ``least`` parts are left."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > least:
             joined = [self.ids.get(a + b, -1) for a, b in zip(parts, parts[1:])]
             at = max(range(len(joined)), key=lambda i: (joined[i] >= 0, self.scores[joined[i]], -i))
             if joined[at] < 0:
@@ -99,11 +98,13 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
-        self.pairs: dict[int, bool] = {}
+        self.pairs = np.full(PAIR_SLOTS, -1)        # each with its answer as the last bit
         self.words_of = _word_pattern(set("".join(vocabulary.ids))).findall
         if odd := next((p for p in vocabulary.ids if self.words_of(p) != [p]), None):
             raise ValueError(f"the vocabulary has a piece that crosses words: {odd!r}")
-        usable = [(p, i) for p, i in vocabulary.ids.items() if vocabulary.merge(p) == [p]]
+        # A piece of several characters is merged last from these two.
+        self.halves = {p: halves for p in vocabulary.ids if len(halves := vocabulary.merge(p, 2)) <= 2}
+        usable = [(p, vocabulary.ids[p]) for p in self.halves]
         self.piece_ids = np.array([i for _, i in usable])
         self.lengths = np.array([len(p) for p, _ in usable])
         self.unknown = vocabulary.kinds.index("x")
@@ -151,64 +152,92 @@ class Encoder:
         return suffixes[place], piece
 
     def _fits(self, before: int, piece: int) -> bool:
-        """Whether merging leaves this pair of pieces as it is."""
-        if self.unknown in (before, piece):
-            return True
+        """Whether merging leaves this pair of pieces as it is.
+
+        Takes the merges inside both pieces back, latest first.  Two parts that met at the border
+        would have been merged if their piece comes before the merge that ended their meeting.
+        """
+        ids, scores = self.vocabulary.ids, self.vocabulary.scores
         a, b = self.vocabulary.pieces[before], self.vocabulary.pieces[piece]
-        return a + b not in self.vocabulary.ids and self.vocabulary.merge(a + b) == [a, b]
+        ended, left_first = -np.inf, False
+        while True:
+            joined = ids.get(a + b)
+            if joined is not None and (scores[joined] > ended or left_first and scores[joined] == ended):
+                return False
+            if len(a) == len(b) == 1:
+                return True
+            # Of equal merges the right one is the later, and one across the border comes before it.
+            left_first = len(a) == 1 or len(b) > 1 and scores[ids[b]] <= scores[ids[a]]
+            if left_first:
+                ended, b = scores[ids[b]], self.halves[b][0]
+            else:
+                ended, a = scores[ids[a]], self.halves[a][1]
+
+    def _fitting(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each piece can follow the one before it, if there is one."""
+        pairs = before << 31 | piece
+        slots = (before * 92_821 + piece) % len(self.pairs)
+        found = self.pairs[slots]
+        fits = (found & 1).astype(bool)
+        free = (before < 0) | (before == self.unknown) | (piece == self.unknown)
+        fits[free] = True
+        new = np.flatnonzero((found >> 1 != pairs) & ~free)
+        if len(new):
+            _, first, same = np.unique(pairs[new], return_index=True, return_inverse=True)
+            first = new[first]
+            answers = np.array([*map(self._fits, before[first].tolist(), piece[first].tolist())])
+            self.pairs[slots[first]] = pairs[first] << 1 | answers
+            fits[new] = answers[same]
+        return fits
 
     def _relax(self, words: list[str]) -> None:
         """Encode new words and remember them."""
         codes = _codes("\0".join([*words, ""]))
-        ends_of_words = np.cumsum([len(w) + 1 for w in words]) - 1
+        sizes = np.array([len(w) + 1 for w in words])
+        ends_of_words = np.cumsum(sizes) - 1
+        starts_of_words = ends_of_words + 1 - sizes
         keys, alone = self._keys(codes)
         alone[ends_of_words] = True
         strange = np.flatnonzero(~alone)
         starts, piece = self._occurrences(keys)
         ends = np.concatenate([starts + self.lengths[piece], strange + 1])
         ids = np.concatenate([self.piece_ids[piece], np.full(len(strange), self.unknown)])
-        order = np.argsort(ends, kind="stable")
-        ends = ends[order]
-        # One edge into every position fits, so the last one need not be checked.
-        sole = np.append(ends[1:] != ends[:-1], True)
-        edges = zip(np.concatenate([starts, strange])[order].tolist(), ends.tolist(),
-                    ids[order].tolist(), sole.tolist(), strict=True)
-        nothing, word_start = -2, -1
-        last = [nothing] * (len(codes) + 1)         # the piece that ends at each position
-        came = [0] * (len(codes) + 1)
-        for start in [0, *(ends_of_words + 1).tolist()]:
-            last[start] = word_start
-        pairs = self.pairs
-        for start, end, piece_id, only in edges:
-            if last[end] != nothing:
-                continue
-            before = last[start]
-            if not only and before >= 0:
-                pair = before << 32 | piece_id
-                fits = pairs.get(pair)
-                if fits is None:
-                    fits = pairs[pair] = self._fits(before, piece_id)
-                if not fits:
-                    continue
-            last[end], came[end] = piece_id, start
-        for word, end in zip(words, ends_of_words.tolist(), strict=True):
-            found, at = [], end
-            while last[at] != word_start:
-                if last[at] == self.unknown:
-                    raw = word[came[at] - end + len(word)].encode("utf-8", "replace")
-                    found.extend(self.vocabulary.byte_ids[x] for x in reversed(raw))
-                else:
-                    found.append(last[at])
-                at = came[at]
-            found.reverse()
-            self.known[word] = array("i", found).tobytes()
+        starts = np.concatenate([starts, strange])
+        # Edges that end equally far into their words do not depend on each other.
+        depth = ends - np.repeat(starts_of_words, sizes)[starts]
+        order = np.argsort(depth.astype(np.uint16) if sizes.max() < 1 << 16 else depth, kind="stable")
+        starts, ends, ids = starts[order], ends[order], ids[order]
+        last = np.full(len(codes) + 1, -1)          # the piece that ends at each position, -1 before a word
+        came = np.zeros(len(codes) + 1, np.int64)
+        low = 0
+        for high in np.cumsum(np.bincount(depth)).tolist():
+            start, end, piece = starts[low:high], ends[low:high], ids[low:high]
+            fits = self._fitting(last[start], piece)
+            last[end[fits]], came[end[fits]] = piece[fits], start[fits]
+            low = high
+        taken, at = np.zeros(len(codes) + 1, bool), ends_of_words
+        while len(at):
+            taken[at] = True
+            at = came[at]
+            at = at[last[at] >= 0]
+        places = np.flatnonzero(taken)
+        found, counts = last[places], np.ones(len(places), np.int64)
+        if (missing := found == self.unknown).any():
+            raw = [chr(c).encode("utf-8", "replace") for c in codes[places[missing] - 1].tolist()]
+            counts[missing] = [*map(len, raw)]
+            found, missing = np.repeat(found, counts), np.repeat(missing, counts)
+            found[missing] = [self.vocabulary.byte_ids[x] for x in b"".join(raw)]
+        stored = found.astype(np.int32).tobytes()
+        bounds = 4 * np.cumsum(counts)[np.searchsorted(places, ends_of_words)]
+        begin = 0
+        for word, stop in zip(words, bounds.tolist(), strict=True):
+            self.known[word] = stored[begin:stop]
+            begin = stop
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the model's own encoder gives them."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        if len(self.pairs) > KNOWN_PAIRS:
-            self.pairs.clear()
         words = [self.words_of(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         new = list({word for found in words for word in found if word not in self.known})
         for part in _slices([len(word) + 1 for word in new], NEW_CHARS) if new else ():

@@ -343,3 +343,19 @@ def test_new_words_are_laid_out_in_small_parts(monkeypatch):
     monkeypatch.setattr(encoder, "_relax", lambda words: (sizes.append(sum(len(w) + 1 for w in words)), relax(words)))
     assert all(np.array_equal(a, b) for a, b in zip(encoder.encode(texts), want, strict=True))
     assert len(sizes) > 1 and max(sizes) <= 1_000
+
+
+def test_pairs_of_pieces_are_checked_without_merging_them_anew(monkeypatch):
+    vocabulary = pieces.Vocabulary.read(pieces.default_model())
+    encoder, rng = pieces.Encoder(vocabulary), random.Random(5)
+    pairs = [rng.choices(encoder.piece_ids.tolist(), k=2) for _ in range(3_000)]
+    for text in ("▁international", "aaaaaaaaaaaa", "▁▁▁▁▁▁▁▁▁▁", "============"):
+        inside = [p for p in encoder.piece_ids.tolist() if vocabulary.pieces[p] in text]
+        pairs += [(a, b) for a in inside for b in inside]
+    for a, b in pairs:
+        parts = [vocabulary.pieces[a], vocabulary.pieces[b]]
+        assert encoder._fits(a, b) == (vocabulary.merge("".join(parts)) == parts)
+    text = "Unhesitatingly, the cartographers re-measured ==== every promontory ☃."
+    want = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model()).encode(text)
+    monkeypatch.setattr(pieces.Vocabulary, "merge", None)
+    assert encoder.encode([text])[0].tolist() == want
