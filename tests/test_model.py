@@ -12,8 +12,9 @@ from postpulse.operators import classifiers as clf
 from postpulse.operators import features as fx
 from postpulse.operators.reports import accuracy, confusion, sentiment_share
 from postpulse.plans import model_jobs
-from postpulse.plans.corpus import prepared_corpus
+from postpulse.plans.corpus import labelled_corpus, prepared_corpus
 from postpulse.session import fresh_dir
+from postpulse.sources import tables
 
 # Made-up labelled posts for the test: the positive label is the majority.
 POLARITY = [("4", "love this great shot")] * 7 + [("0", "hate this awful shot")] * 6
@@ -242,3 +243,21 @@ def test_compared_classifiers_share_their_features(spark, small_dir, monkeypatch
     rows = model_jobs.compare_classifiers_job(spark, small_dir).collect()
     assert [r.model for r in rows] == list(clf.CLASSIFIER_NAMES)
     assert len(made) == 1 and len({r.n_validation for r in rows}) == 1
+
+
+def test_posts_of_one_row_group_are_prepared_by_many_tasks(spark, monkeypatch):
+    # Made-up posts for the test.
+    folder = fresh_dir(spark, "test/one_row_group")
+    posts = spark.range(0, 4_000, 1, 1).select(
+        F.when(F.col("id") % 2 == 0, "0").otherwise("4").alias("target"), F.col("id").alias("post_id"),
+        F.concat(F.lit("post number "), F.sha2(F.col("id").cast("string"), 256)).alias("text"))
+    posts.write.parquet(f"{folder}/training_posts.parquet")
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 500)
+    was = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        corpus = labelled_corpus(spark, folder)
+        sizes = [r["count"] for r in corpus.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", was)
+    assert sum(sizes) == 4_000 and max(sizes) <= 1_000
